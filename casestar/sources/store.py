@@ -104,10 +104,12 @@ class PartitionedTable:
         return raw
 
     # -- writing ---------------------------------------------------------
-    def _write(self, df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    def _write(self, df: DataFrame, path: str, mode: str = "overwrite", presorted: bool = False) -> None:
         # Rebalance keeps each partition's rows together in few tasks while
         # adaptive execution splits a partition that holds a large share.
-        rows = df.select(*self.schema.fieldNames()).hint("rebalance", *self.partition_by)
+        rows = df.select(*self.schema.fieldNames())
+        if not presorted:
+            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.mode(mode).partitionBy(*self.partition_by).parquet(path)
 
     def create(self, df: DataFrame) -> None:
@@ -122,7 +124,8 @@ class PartitionedTable:
         self._write(df, self.path, mode="append")
 
     def replace_partitions(self, rows: DataFrame, affected: Sequence[PartitionValues], label: str = "",
-                           on_swapped: Callable[[PartitionValues], None] | None = None) -> list[PartitionValues]:
+                           on_swapped: Callable[[PartitionValues], None] | None = None,
+                           presorted: bool = False) -> list[PartitionValues]:
         """Make ``rows`` the whole content of the ``affected`` partitions.
 
         ``rows`` must hold only rows of those partitions; an affected partition
@@ -131,7 +134,7 @@ class PartitionedTable:
         run = uuid.uuid4().hex[:12]
         staging = f"{self.path}/_staging/{run}"
         affected = list(dict.fromkeys(tuple(a) for a in affected))
-        self._write(rows, staging)
+        self._write(rows, staging, presorted=presorted)
         staged = {p for p in PartitionedTable(self.spark, staging, self.schema, self.partition_by).partitions()}
         manifest = {
             "run": run,

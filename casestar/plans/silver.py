@@ -79,6 +79,24 @@ def merge_batch(table: PartitionedTable, source: DataFrame, run_ts: datetime, nu
                             run_ts=run_ts, null_safe=null_safe, label=label, **kwargs)
 
 
+def run_label(batch: int, run_ts: datetime) -> str:
+    return f"batch={batch} run={run_ts.isoformat()}"
+
+
+def apply_batch(table: PartitionedTable, feed: DataFrame, batch: int, run_ts: datetime,
+                null_safe: bool = False, **kwargs) -> MergeOutcome | None:
+    """Merge one delivery, first finishing any swap that an earlier run left.
+
+    When the unfinished run was this very delivery and run time, finishing it
+    completes the load and nothing is merged again (which would insert the
+    NULL-key row twice). Returns None in that case.
+    """
+    label = run_label(batch, run_ts)
+    if label in table.finish_pending():
+        return None
+    return merge_batch(table, batch_source(feed, batch), run_ts, null_safe=null_safe, label=label, **kwargs)
+
+
 # -- jobs ------------------------------------------------------------------
 def cleanse_feed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered row standardised, none dropped: trimmed, defaulted,
@@ -137,7 +155,7 @@ def upsert_current_cases(spark: SparkSession, sf_dir: str, batch: int = 2,
     """Merge a delivery's newest row per case into the stored current-state
     table, rewriting only the partitions it changes; returns the whole table."""
     table = seed_current(spark, sf_dir, "upsert_current_cases")
-    merge_batch(table, batch_source(read_feed(spark, sf_dir), batch), run_ts, label=f"batch={batch}")
+    apply_batch(table, read_feed(spark, sf_dir), batch, run_ts)
     return table.read()
 
 
@@ -176,7 +194,7 @@ def emptied_partitions(spark: SparkSession, sf_dir: str, batch: int = 1) -> Data
     """
     table = seed_current(spark, sf_dir, "emptied_partitions")
     before = read_current(spark, sf_dir).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows_before"))
-    merge_batch(table, batch_source(read_feed(spark, sf_dir), batch), DEFAULT_RUN_TS, label=f"batch={batch}")
+    apply_batch(table, read_feed(spark, sf_dir), batch, DEFAULT_RUN_TS)
     after = table.read().select(*PARTITION_COLUMNS).distinct()
     cond = F.lit(True)
     for p in PARTITION_COLUMNS:
@@ -189,8 +207,7 @@ def upsert_with_null_safe_keys(spark: SparkSession, sf_dir: str, batch: int = 2,
     """The silver merge with NULL case ids matching each other, so a replay of a
     delivery never inserts its NULL-id row again."""
     table = seed_current(spark, sf_dir, "upsert_with_null_safe_keys")
-    merge_batch(table, batch_source(read_feed(spark, sf_dir), batch), run_ts, null_safe=True,
-                label=f"batch={batch}")
+    apply_batch(table, read_feed(spark, sf_dir), batch, run_ts, null_safe=True)
     return table.read()
 
 
@@ -204,7 +221,7 @@ def load_cases_without_dedup(spark: SparkSession, sf_dir: str, batch: int = 2,
     table = seed_current(spark, sf_dir, "load_cases_without_dedup")
     source = batch_source(read_feed(spark, sf_dir), batch, dedup=False)
     check_single_source_row(table.read(), source, key=KEY)
-    merge_batch(table, source, run_ts, label=f"batch={batch}")
+    merge_batch(table, source, run_ts, label=run_label(batch, run_ts))
     return table.read()
 
 

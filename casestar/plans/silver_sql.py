@@ -28,7 +28,9 @@ def _default(x: str, d: str) -> str:
     return f"coalesce(nullif(trim({x}, ' '), ''), '{d}')"
 
 
-CLEAN_SELECT = f"""
+def clean_select(source: str) -> str:
+    """Cleansed rows of ``source`` (a table or parenthesised query with the feed columns)."""
+    return f"""
   SELECT trim(case_id, ' ') AS case_id,
          {title_case_sql("trim(region, ' ')")} AS region,
          trim(offence_type, ' ') AS offence_type,
@@ -40,25 +42,36 @@ CLEAN_SELECT = f"""
          {_default('outcome', 'Open')} AS outcome,
          {_minute('source_modified_ts')} AS source_modified_ts,
          batch_id, folder, file_name, line_no
-  FROM case_feed"""
+  FROM {source}"""
+
+
+CLEAN_SELECT = clean_select("case_feed")
 
 CLEAN_COLS = ("case_id, region, offence_type, age_group, gender, ethnicity, charge_date, resolution_date, "
               "outcome, source_modified_ts, charge_year, charge_month")
 
-CLEAN_CTE = f"""c0 AS ({CLEAN_SELECT}),
+def clean_cte(source: str = "case_feed") -> str:
+    return f"""c0 AS ({clean_select(source)}),
 clean AS (SELECT c0.*, CAST(year(charge_date) AS INTEGER) AS charge_year,
                  CAST(month(charge_date) AS INTEGER) AS charge_month FROM c0)"""
 
+
+CLEAN_CTE = clean_cte()
+
 TIE_ORDER = ("source_modified_ts DESC NULLS LAST, region ASC NULLS LAST, offence_type ASC NULLS LAST, "
              "age_group ASC NULLS LAST, gender ASC NULLS LAST, ethnicity ASC NULLS LAST, "
              "charge_date ASC NULLS LAST, resolution_date ASC NULLS LAST, outcome ASC NULLS LAST")
 
-LATEST_CTE = f"""{CLEAN_CTE},
+def latest_cte(source: str = "case_feed") -> str:
+    return f"""{clean_cte(source)},
 latest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY batch_id, case_id ORDER BY {TIE_ORDER}) AS rn FROM clean
   ) WHERE rn = 1)"""
 
+
+LATEST_CTE = latest_cte()
+
 CURRENT_COLS = CLEAN_COLS + ", created_ts, modified_ts"
 
 CLEANSED_FEED_ROWS = f"""WITH {CLEAN_CTE}
@@ -84,7 +97,7 @@ d AS (
   FROM s LEFT JOIN (SELECT *, true AS present FROM case_current) t ON s.case_id = t.case_id)"""
 
 
-def merged_cte(batch: int, run_iso: str, source: str | None = None) -> str:
+def merged_cte(batch: int, run_iso: str, feed: str = "case_feed", null_safe: bool = False) -> str:
     """The rows of case_current after merging delivery ``batch`` at ``run_iso``."""
     r = ts_sql(run_iso)
     upd = ["region", "offence_type", "age_group", "gender", "outcome", "charge_date", "resolution_date",
@@ -101,8 +114,9 @@ def merged_cte(batch: int, run_iso: str, source: str | None = None) -> str:
             cols.append(f"CASE WHEN ch = 'insert' THEN s_{c} ELSE t_{c} END AS {c}")
     s_cols = ", ".join(f"{c} AS s_{c}" for c in CLEAN_COLS.split(", "))
     t_cols = ", ".join(f"{c} AS t_{c}" for c in CURRENT_COLS.split(", "))
-    src = source or f"SELECT {CLEAN_COLS} FROM latest WHERE batch_id = {batch}"
-    return f"""{LATEST_CTE},
+    src = f"SELECT {CLEAN_COLS} FROM latest WHERE batch_id = {batch}"
+    match = "t_case_id IS NOT DISTINCT FROM s_case_id" if null_safe else "t_case_id = s_case_id"
+    return f"""{latest_cte(feed)},
 s AS (SELECT {s_cols}, true AS s_present FROM ({src})),
 t AS (SELECT {t_cols}, true AS t_present FROM case_current),
 j AS (
@@ -111,7 +125,7 @@ j AS (
               WHEN s_present IS NULL THEN NULL
               WHEN s_source_modified_ts IS NOT NULL AND (t_source_modified_ts IS NULL
                    OR s_source_modified_ts > t_source_modified_ts) THEN 'update' END AS ch
-  FROM t FULL OUTER JOIN s ON t_case_id = s_case_id),
+  FROM t FULL OUTER JOIN s ON {match}),
 merged AS (SELECT {", ".join(cols)}, ch FROM j)"""
 
 
@@ -193,3 +207,22 @@ FROM r WHERE reason IS NOT NULL"""
 REGION_MONTH_CASE_COUNTS = """SELECT region, charge_year, charge_month, count(*) AS case_count
 FROM case_current GROUP BY ALL
 ORDER BY region ASC NULLS FIRST, charge_year ASC NULLS FIRST, charge_month ASC NULLS FIRST"""
+
+NULL_SAFE_UPSERTED_CASES = f"""WITH {merged_cte(2, '2025-03-01 02:00:00', null_safe=True)}
+SELECT {CURRENT_COLS} FROM merged"""
+
+RAW_TEXT = ("case_id, region, offence_type, age_group, gender, ethnicity, charge_date, resolution_date, "
+            "outcome, source_modified_ts")
+
+
+def landed_rows(batch: int) -> str:
+    """A delivery's rows of the listed folders as read back from CSV: '' is NULL."""
+    cols = ", ".join(f"nullif({c}, '') AS {c}" for c in RAW_TEXT.split(", "))
+    return (f"(SELECT {cols}, batch_id, folder, file_name, line_no FROM case_feed "
+            f"WHERE batch_id = {batch} AND folder IN (SELECT region FROM region_manifest))")
+
+
+LANDED_FILE_ROWS = f"""SELECT {RAW_TEXT} FROM {landed_rows(1)}"""
+
+LOADED_FROM_LANDED_FILES = f"""WITH {merged_cte(2, '2025-03-01 02:00:00', feed=landed_rows(2))}
+SELECT {CURRENT_COLS} FROM merged"""

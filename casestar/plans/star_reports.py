@@ -59,7 +59,7 @@ def open_backlog_by_month_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cases open at each month end: charged by then and not yet resolved.
 
     A case charged in month c and resolved in month r is open at the ends of
-    months c .. r-1, so each case adds +1 at c and -1 at r; the per-month
+    months c .. r-1 (never when r <= c), so it adds +1 at c and -1 at r; the per-month
     deltas are aggregated first and a running sum over the (small) month spine
     gives the backlog.
     """
@@ -68,7 +68,8 @@ def open_backlog_by_month_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     stop = F.trunc("resolution_date", "month")
     deltas = current.select(
         F.explode(F.array(
-            F.struct(start.alias("m"), F.lit(1).alias("d")),
+            F.struct(F.when(F.col("resolution_date").isNull() | (stop > start), start).alias("m"),
+                     F.lit(1).alias("d")),
             F.struct(F.when(stop > start, stop).alias("m"), F.lit(-1).alias("d")),
         )).alias("e")
     ).select("e.*").filter(F.col("m").isNotNull()).groupBy("m").agg(F.sum("d").alias("d"))

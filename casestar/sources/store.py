@@ -42,19 +42,26 @@ def partition_path(names: Sequence[str], values: PartitionValues) -> str:
     return "/".join(parts)
 
 
+def _sql_literal(v) -> str:
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def partition_filter(names: Sequence[str], values: Sequence[PartitionValues]) -> Column:
     """A filter matching the given partitions, NULL equal to NULL.
 
     It is a plain predicate on partition columns, so the scan prunes every
-    other partition.
+    other partition. It is written as one SQL expression, which keeps a list
+    of many partitions cheap to build.
     """
-    cond = F.lit(False)
+    terms = []
     for vals in values:
-        term = F.lit(True)
-        for n, v in zip(names, vals):
-            term = term & (F.col(n).isNull() if v is None else (F.col(n) == F.lit(v)))
-        cond = cond | term
-    return cond
+        parts = [f"`{n}` IS NULL" if v is None else f"`{n}` = {_sql_literal(v)}" for n, v in zip(names, vals)]
+        terms.append("(" + " AND ".join(parts) + ")")
+    return F.expr(" OR ".join(terms) if terms else "false")
 
 
 class PartitionedTable:
@@ -163,6 +170,7 @@ class PartitionedTable:
             if on_swapped is not None:
                 on_swapped(values)
         self._prune_empty_parents()
+        self.record_commit(manifest.get("label", ""), run)
         for folder in (f"{self.path}/_trash/{run}", f"{self.path}/_staging/{run}"):
             if self.fs.exists(folder):
                 self.fs.delete(folder)
@@ -178,6 +186,21 @@ class PartitionedTable:
                     and not self.fs.list_files(f"{self.path}/{d}"):
                 self.fs.delete(f"{self.path}/{d}")
 
+    def record_commit(self, label: str, run: str | None = None) -> None:
+        """Note that the run named ``label`` has taken full effect.
+
+        Written before a swap's manifest is removed, so a run is either still
+        pending or committed; a replay uses the notes to resume.
+        """
+        run = run or uuid.uuid4().hex[:12]
+        self.fs.write_text(f"{self.path}/_commits/{run}.json", json.dumps({"run": run, "label": label}))
+
+    def commits(self) -> list[str]:
+        """Labels of the runs that took full effect."""
+        folder = f"{self.path}/_commits"
+        return [json.loads(self.fs.read_text(f"{folder}/{n}"))["label"]
+                for n, _ in self.fs.list_files(folder) if n.endswith(".json")]
+
     def pending(self) -> list[dict]:
         """Manifests of swaps that started and did not finish."""
         folder = f"{self.path}/_pending"

@@ -57,24 +57,29 @@ def merge_into_table(table: PartitionedTable, source: DataFrame, *, key: str, ve
     try:
         if on_pairs is not None:
             on_pairs(pairs)
-        decisions = {r["_decision"]: int(r["count"]) for r in pairs.groupBy("_decision").count().collect()}
-        changed = pairs.filter(F.col("_decision").isin(INSERT, UPDATE))
-        new_parts = changed.select(*pcols)
-        old_parts = changed.filter(F.col("_decision") == UPDATE).select(*[F.col(f"_old_{p}").alias(p) for p in pcols])
-        affected = [tuple(r) for r in new_parts.union(old_parts).distinct().collect()]
+        # One small aggregate gives both the decision counts and the affected
+        # partitions: new partitions of written rows, old ones of updated rows.
+        summary = pairs.groupBy("_decision", *pcols, *[f"_old_{p}" for p in pcols]).count().collect()
+        decisions: dict[str, int] = {}
+        affected_set: dict[PartitionValues, None] = {}
+        for r in summary:
+            decisions[r["_decision"]] = decisions.get(r["_decision"], 0) + int(r["count"])
+            if r["_decision"] in (INSERT, UPDATE):
+                affected_set[tuple(r[p] for p in pcols)] = None
+            if r["_decision"] == UPDATE:
+                affected_set[tuple(r[f"_old_{p}"] for p in pcols)] = None
+        affected = list(affected_set)
         outcome = MergeOutcome(decisions=decisions, affected=affected)
         if not affected:
+            table.record_commit(label)
             return outcome
-        updated_keys = changed.filter(F.col("_decision") == UPDATE).select(key).distinct()
-        keyed_updates = source.filter(F.col(key).isNotNull()).join(updated_keys, key, "left_semi")
-        sources = [keyed_updates, changed.filter(F.col("_decision") == INSERT).select(*source.columns)]
-        if null_safe and decisions.get(UPDATE, 0):
-            null_updates = changed.filter((F.col("_decision") == UPDATE) & F.col(key).isNull())
-            if not null_updates.isEmpty():
-                sources.append(source.filter(F.col(key).isNull()))
-        changed_source = sources[0]
-        for extra in sources[1:]:
-            changed_source = changed_source.unionByName(extra)
+        # The changed source rows come from the persisted pairs: inserts once
+        # each (repeats kept), updated rows once however many stored rows they
+        # match.
+        changed = pairs.filter(F.col("_decision").isin(INSERT, UPDATE))
+        updates = changed.filter(F.col("_decision") == UPDATE).select(*source.columns).distinct()
+        inserts = changed.filter(F.col("_decision") == INSERT).select(*source.columns)
+        changed_source = updates.unionByName(inserts)
         stored = target.filter(partition_filter(pcols, affected))
         rows = upsert_newer(stored, changed_source, key=key, version=version,
                             update_columns=update_columns, run_ts=run_ts, null_safe=null_safe)

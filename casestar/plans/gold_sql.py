@@ -87,25 +87,34 @@ FACT_COLS = ["case_id", "demographic_key", "offence_key", "outcome_key", "region
 
 
 def _merged_fact(source: str) -> str:
+    """case_fact_prior after merging ``source``: each stored row once, updated by the
+    newest source row of its case when that is newer; unmatched source rows inserted."""
     cols = []
     for c in FACT_COLS:
-        if c == "case_id":
-            cols.append("CASE WHEN ch = 'insert' THEN s.case_id ELSE t.case_id END AS case_id")
-        elif c == "created_ts":
-            cols.append(f"CASE WHEN ch = 'insert' THEN {RUN} ELSE t.created_ts END AS created_ts")
+        if c == "created_ts":
+            cols.append("t.created_ts")
         elif c == "modified_ts":
-            cols.append(f"CASE WHEN ch IS NOT NULL THEN {RUN} ELSE t.modified_ts END AS modified_ts")
+            cols.append(f"CASE WHEN upd THEN {RUN} ELSE t.modified_ts END AS modified_ts")
+        elif c == "case_id":
+            cols.append("t.case_id")
         else:
-            cols.append(f"CASE WHEN ch IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}")
-    return f"""s AS (SELECT *, true AS s_present FROM ({source})),
-t AS (SELECT *, true AS t_present FROM case_fact_prior),
-j AS (SELECT s.*, t.*,
-        CASE WHEN t.t_present IS NULL THEN 'insert' WHEN s.s_present IS NULL THEN NULL
-             WHEN s.source_modified_ts IS NOT NULL AND (t.source_modified_ts IS NULL
-                  OR s.source_modified_ts > t.source_modified_ts) THEN 'update' END AS ch,
-        s AS s, t AS t
-      FROM t FULL OUTER JOIN s ON t.case_id = s.case_id)
-SELECT {", ".join(cols)} FROM j"""
+            cols.append(f"CASE WHEN upd THEN s_row.{c} ELSE t.{c} END AS {c}")
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in FACT_COLS if c not in ("case_id", "source_modified_ts"))
+    return f"""src AS ({source}),
+best AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY source_modified_ts DESC NULLS LAST, {order}) AS rn
+  FROM src WHERE case_id IS NOT NULL) WHERE rn = 1),
+kept AS (
+  SELECT t.*,
+         coalesce(s.source_modified_ts IS NOT NULL AND (t.source_modified_ts IS NULL
+                  OR s.source_modified_ts > t.source_modified_ts), false) AS upd,
+         s AS s_row
+  FROM case_fact_prior t LEFT JOIN best s ON t.case_id = s.case_id)
+SELECT {", ".join(cols)} FROM kept t
+UNION ALL
+SELECT s.case_id, s.demographic_key, s.offence_key, s.outcome_key, s.region_key, s.charge_date_key,
+       s.resolution_date_key, s.source_modified_ts, {RUN}, {RUN}, s.charge_year, s.charge_month
+FROM src s WHERE NOT EXISTS (SELECT 1 FROM case_fact_prior t WHERE t.case_id = s.case_id)"""
 
 
 GOLD_FACT_AFTER_MERGE = f"""WITH {BOUNDS},

@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casestar.operators.latest import latest_per_key
 from casestar.operators.merge import INSERT, UPDATE, merge_pairs, upsert_newer
 from casestar.sources.store import PartitionedTable, PartitionValues, partition_filter
 
@@ -45,6 +46,10 @@ def merge_into_table(table: PartitionedTable, source: DataFrame, *, key: str, ve
                      on_pairs: Callable[[DataFrame], None] | None = None) -> MergeOutcome:
     """Merge ``source`` into ``table`` by the version rule and persist it.
 
+    Every stored row appears once afterwards. When several source rows share
+    a stored key, the newest of them (ties broken on the other columns)
+    decides the update; unmatched source rows are all inserted.
+
     ``carry`` names extra stored columns to keep on the decision pairs (as
     ``_old_<name>``) for ``on_pairs``, which sees the classified pairs before
     anything is written.
@@ -74,10 +79,12 @@ def merge_into_table(table: PartitionedTable, source: DataFrame, *, key: str, ve
             table.record_commit(label)
             return outcome
         # The changed source rows come from the persisted pairs: inserts once
-        # each (repeats kept), updated rows once however many stored rows they
-        # match.
+        # each (repeats kept); for updates the newest source row per key, so a
+        # stored row is rewritten once however many source rows share its key.
         changed = pairs.filter(F.col("_decision").isin(INSERT, UPDATE))
-        updates = changed.filter(F.col("_decision") == UPDATE).select(*source.columns).distinct()
+        ties = [c for c in source.columns if c not in (key, version)]
+        updates = latest_per_key(changed.filter(F.col("_decision") == UPDATE).select(*source.columns),
+                                 [key], version, ties)
         inserts = changed.filter(F.col("_decision") == INSERT).select(*source.columns)
         changed_source = updates.unionByName(inserts)
         stored = target.filter(partition_filter(pcols, affected))

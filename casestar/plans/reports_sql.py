@@ -166,3 +166,16 @@ LATEST_EVENT_PER_USER = """SELECT event_id, ts, user_id, event_type, value, prop
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, event_id ASC NULLS LAST,
          event_type ASC NULLS LAST, value ASC NULLS LAST, props ASC NULLS LAST) AS rn FROM events)
 WHERE rn = 1"""
+
+FOLDER_QUALITY_COUNTS = f"""WITH f AS (
+  SELECT *, {_date('charge_date')} AS pc, {_date('resolution_date')} AS pr,
+         {_minute('source_modified_ts')} AS pv FROM case_feed)
+SELECT folder, count(*) AS rows,
+  count(*) FILTER (WHERE case_id IS NULL OR trim(case_id, ' ') = '') AS missing_case_id,
+  count(*) FILTER (WHERE {_present('charge_date')} AND pc IS NULL) AS bad_charge_date,
+  count(*) FILTER (WHERE {_present('resolution_date')} AND pr IS NULL) AS bad_resolution_date,
+  count(*) FILTER (WHERE NOT {_present('source_modified_ts')}) AS missing_version,
+  count(*) FILTER (WHERE {_present('source_modified_ts')} AND pv IS NULL) AS bad_version,
+  count(*) FILTER (WHERE pr < pc) AS resolution_before_charge,
+  count(*) - count(DISTINCT row(file_name, line_no)) AS repeated_lines
+FROM f GROUP BY folder"""

@@ -226,3 +226,59 @@ LANDED_FILE_ROWS = f"""SELECT {RAW_TEXT} FROM {landed_rows(1)}"""
 
 LOADED_FROM_LANDED_FILES = f"""WITH {merged_cte(2, '2025-03-01 02:00:00', feed=landed_rows(2))}
 SELECT {CURRENT_COLS} FROM merged"""
+
+
+def batch_run_sql(batch: str) -> str:
+    """02:00 UTC on the first day of the month after the delivery's month (delivery 1 is January 2025)."""
+    return f"timezone('UTC', TIMESTAMP '2025-01-01 02:00:00' + to_months({batch}))"
+
+
+def replayed_cte(last_batch: int) -> str:
+    """The current-state table after deliveries 1..``last_batch`` merged in order.
+
+    Closed form of the ordered merges: a case ends with the content of the
+    earliest candidate (stored row first, then deliveries in order) holding the
+    greatest non-NULL version, or of its first candidate when none has one;
+    ethnicity and creation time stay those of the first candidate. Every
+    delivery's NULL-key row is inserted.
+    """
+    upd = ("region, offence_type, age_group, gender, charge_date, resolution_date, outcome, "
+           "source_modified_ts, charge_year, charge_month")
+    return f"""{LATEST_CTE},
+cand AS (
+  SELECT 0 AS b, {CURRENT_COLS} FROM case_current WHERE case_id IS NOT NULL
+  UNION ALL
+  SELECT batch_id AS b, {CLEAN_COLS}, {batch_run_sql('batch_id')} AS created_ts, {batch_run_sql('batch_id')} AS modified_ts
+  FROM latest WHERE case_id IS NOT NULL AND batch_id <= {last_batch}),
+firsts AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY b) AS rn FROM cand) WHERE rn = 1),
+winners AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY source_modified_ts IS NULL, source_modified_ts DESC, b) AS rn
+  FROM cand) WHERE rn = 1),
+replayed AS (
+  SELECT w.case_id, {", ".join("w." + c for c in upd.split(", ")[:4])}, f.ethnicity,
+         {", ".join("w." + c for c in upd.split(", ")[4:])}, f.created_ts,
+         CASE WHEN w.b = f.b THEN f.modified_ts ELSE w.modified_ts END AS modified_ts
+  FROM winners w JOIN firsts f ON w.case_id = f.case_id
+  UNION ALL
+  SELECT case_id, region, offence_type, age_group, gender, ethnicity, charge_date, resolution_date, outcome,
+         source_modified_ts, charge_year, charge_month, created_ts, modified_ts
+  FROM case_current WHERE case_id IS NULL
+  UNION ALL
+  SELECT case_id, region, offence_type, age_group, gender, ethnicity, charge_date, resolution_date, outcome,
+         source_modified_ts, charge_year, charge_month, {batch_run_sql('batch_id')}, {batch_run_sql('batch_id')}
+  FROM latest WHERE case_id IS NULL AND batch_id <= {last_batch})"""
+
+
+REPLAYED_CURRENT_CASES = f"""WITH {replayed_cte(24)}
+SELECT case_id, region, offence_type, age_group, gender, ethnicity, charge_date, resolution_date, outcome,
+       source_modified_ts, charge_year, charge_month, created_ts, modified_ts FROM replayed"""
+
+REPLAYED_REGION_MONTH_COUNTS = f"""WITH {replayed_cte(24)}
+SELECT region, charge_year, charge_month, count(*) AS case_count FROM replayed GROUP BY ALL"""
+
+STREAM_LATEST_ROWS = f"""WITH {CLEAN_CTE}
+SELECT batch_id, {CLEAN_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY source_modified_ts DESC NULLS LAST, batch_id DESC,
+         {TIE_ORDER.split(", ", 1)[1]}) AS rn FROM clean)
+WHERE rn = 1"""

@@ -13,7 +13,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +57,10 @@ def merge_into_table(table: PartitionedTable, source: DataFrame, *, key: str, ve
     target = table.read()
     carried = list(dict.fromkeys([*pcols, *carry]))
     pairs = merge_pairs(target, source, key=key, version=version, carry=carried, null_safe=null_safe)
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    # The classified pairs (one row per source row) are checkpointed to the
+    # shared checkpoint folder: later steps read them instead of recomputing
+    # the source, and their plans start from the checkpoint.
+    pairs = pairs.checkpoint(eager=True)
     try:
         if on_pairs is not None:
             on_pairs(pairs)

@@ -22,7 +22,7 @@ from casestar.model import (
     Dimension,
 )
 from casestar.operators.calendar import build_calendar
-from casestar.operators.dimensions import extend_dimension
+from casestar.operators.dimensions import extend_dimension, extend_dimensions
 from casestar.operators.facts import build_fact
 from casestar.operators.star import sort_rows, top_k
 from casestar.session import new_run_folder
@@ -92,6 +92,22 @@ def extend_stored_dimension(gold: GoldTables, current: DataFrame, dim: Dimension
     return n
 
 
+def extend_stored_dimensions(gold: GoldTables, current: DataFrame) -> dict[str, int]:
+    """Append the new members of all four dimensions in one pass over the
+    current-state rows; returns how many each dimension gained."""
+    fresh = extend_dimensions({name: t.read() for name, t in gold.dims.items()}, current, DIMENSIONS)
+    added = {}
+    for d in DIMENSIONS:
+        rows = fresh[d.name].cache()
+        try:
+            added[d.name] = rows.count()
+            if added[d.name]:
+                gold.dims[d.name].append(rows.coalesce(1))
+        finally:
+            rows.unpersist()
+    return added
+
+
 def charge_month_counts(fact: DataFrame) -> DataFrame:
     counts = fact.groupBy("charge_year", "charge_month").agg(F.count(F.lit(1)).alias("fact_count"))
     return sort_rows(counts, ["charge_year", "charge_month"])
@@ -108,7 +124,7 @@ def run_gold(gold: GoldTables, current: DataFrame, run_ts: datetime, compact: bo
     calendar, merge them into the fact table by version, compact, report."""
     gold.ensure()
     refresh_calendar(gold, current)
-    added = {d.name: extend_stored_dimension(gold, current, d) for d in DIMENSIONS}
+    added = extend_stored_dimensions(gold, current)
     dims = {name: t.read() for name, t in gold.dims.items()}
     facts = build_fact(current, dims, gold.calendar.read(), run_ts)
     outcome = merge_into_table(gold.fact, facts, key="case_id", version="source_modified_ts",

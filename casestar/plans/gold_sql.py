@@ -86,7 +86,7 @@ FACT_COLS = ["case_id", "demographic_key", "offence_key", "outcome_key", "region
              "resolution_date_key", "source_modified_ts", "created_ts", "modified_ts", "charge_year", "charge_month"]
 
 
-def _merged_fact(source: str) -> str:
+def _merged_fact(source: str, run: str = RUN) -> str:
     """case_fact_prior after merging ``source``: each stored row once, updated by the
     newest source row of its case when that is newer; unmatched source rows inserted."""
     cols = []
@@ -94,7 +94,7 @@ def _merged_fact(source: str) -> str:
         if c == "created_ts":
             cols.append("t.created_ts")
         elif c == "modified_ts":
-            cols.append(f"CASE WHEN upd THEN {RUN} ELSE t.modified_ts END AS modified_ts")
+            cols.append(f"CASE WHEN upd THEN {run} ELSE t.modified_ts END AS modified_ts")
         elif c == "case_id":
             cols.append("t.case_id")
         else:
@@ -113,13 +113,19 @@ kept AS (
 SELECT {", ".join(cols)} FROM kept t
 UNION ALL
 SELECT s.case_id, s.demographic_key, s.offence_key, s.outcome_key, s.region_key, s.charge_date_key,
-       s.resolution_date_key, s.source_modified_ts, {RUN}, {RUN}, s.charge_year, s.charge_month
+       s.resolution_date_key, s.source_modified_ts, {run}, {run}, s.charge_year, s.charge_month
 FROM src s WHERE NOT EXISTS (SELECT 1 FROM case_fact_prior t WHERE t.case_id = s.case_id)"""
 
 
-GOLD_FACT_AFTER_MERGE = f"""WITH {BOUNDS},
-{_merged_fact(fact_rows(EXTENDED_OFFENCE_MEMBERS, EXTENDED_OUTCOME_MEMBERS, EXTENDED_REGION_MEMBERS,
-                        EXTENDED_DEMOGRAPHIC_MEMBERS))}"""
+def gold_fact_after_merge(run: str = RUN) -> str:
+    """case_fact_prior after one gold run at ``run`` over case_current and the dimensions."""
+    facts = fact_rows(EXTENDED_OFFENCE_MEMBERS, EXTENDED_OUTCOME_MEMBERS, EXTENDED_REGION_MEMBERS,
+                      EXTENDED_DEMOGRAPHIC_MEMBERS, run)
+    return f"""WITH {BOUNDS},
+{_merged_fact(facts, run)}"""
+
+
+GOLD_FACT_AFTER_MERGE = gold_fact_after_merge()
 
 FIRST_DEMOGRAPHIC_MEMBERS = """SELECT demographic_key, age_group, gender, ethnicity FROM demographic_members
 ORDER BY demographic_key LIMIT 20"""

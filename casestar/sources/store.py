@@ -22,6 +22,7 @@ reader that lists the table between them misses that partition.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -193,10 +194,13 @@ class PartitionedTable:
         pending or committed; a replay uses the notes to resume.
         """
         run = run or uuid.uuid4().hex[:12]
-        self.fs.write_text(f"{self.path}/_commits/{run}.json", json.dumps({"run": run, "label": label}))
+        folder = f"{self.path}/_commits"
+        existing = [n for n, _ in self.fs.list_files(folder) if n.endswith(f"-{run}.json")]
+        name = existing[0] if existing else f"{time.time_ns():020d}-{run}.json"
+        self.fs.write_text(f"{folder}/{name}", json.dumps({"run": run, "label": label}))
 
     def commits(self) -> list[str]:
-        """Labels of the runs that took full effect."""
+        """Labels of the runs that took full effect, oldest first."""
         folder = f"{self.path}/_commits"
         return [json.loads(self.fs.read_text(f"{folder}/{n}"))["label"]
                 for n, _ in self.fs.list_files(folder) if n.endswith(".json")]

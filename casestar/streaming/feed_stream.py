@@ -72,30 +72,39 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 
 class RegionMonthCounts:
-    """Case counts per region and charge month, kept in step with a table."""
+    """Case counts per region and charge month, kept in step with a table.
+
+    A marker file names the last run whose changes the counts include; when it
+    lags the table's commit notes (a stop between the two writes), the counts
+    are rebuilt from the table.
+    """
 
     def __init__(self, spark: SparkSession, path: str, table: PartitionedTable):
+        self.spark = spark
         self.store = FlatTable(spark, path, COUNT_SCHEMA)
         self.table = table
+        self.marker = f"{path.rstrip('/')}-as-of.txt"
+
+    def _mark(self, label: str) -> None:
+        self.store.fs.write_text(self.marker, label)
 
     def rebuild(self, label: str) -> None:
         counts = region_month_counts(self.table.read()).withColumn("as_of", F.lit(label))
         self.store.replace(counts, files=1)
+        self._mark(label)
 
     def as_of(self) -> str | None:
-        if not self.store.exists():
+        if not self.store.fs.exists(self.marker):
             return None
-        row = self.store.read().select("as_of").limit(1).collect()
-        return row[0]["as_of"] if row else None
+        return self.store.fs.read_text(self.marker)
 
     def apply(self, deltas: DataFrame, label: str) -> None:
         keys = ["region", *PARTITION_COLUMNS]
         old = self.store.read().select(*keys, "case_count")
         merged = old.unionByName(deltas.select(*keys, F.col("delta").cast("long").alias("case_count")))
         summed = merged.groupBy(*keys).agg(F.sum("case_count").alias("case_count"))
-        new = summed.filter(F.col("case_count") > 0).withColumn("as_of", F.lit(label))
-        rows = new.collect()
-        self.store.replace(self.store.spark.createDataFrame(rows, COUNT_SCHEMA), files=1)
+        self.store.replace(summed.filter(F.col("case_count") > 0).withColumn("as_of", F.lit(label)), files=1)
+        self._mark(label)
 
     def read(self) -> DataFrame:
         return self.store.read().drop("as_of")
@@ -121,9 +130,10 @@ def upsert_stream(spark: SparkSession, deliveries: str, table: PartitionedTable,
 
     def process(batch: DataFrame, _epoch: int) -> None:
         table.finish_pending()
-        done = set(table.commits())
-        if counts is not None and counts.as_of() not in done | {None}:
-            counts.rebuild(counts.as_of() or "")
+        history = table.commits()
+        done = set(history)
+        if counts is not None and history and counts.as_of() != history[-1]:
+            counts.rebuild(history[-1])
         ids = sorted(r["batch_id"] for r in batch.select("batch_id").distinct().collect())
         for b in ids:
             label = run_label(b, run_ts_of(b))

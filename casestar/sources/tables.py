@@ -12,8 +12,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    cores (a single large row group, say) over all cores; inputs that are
+    already split finer are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "case_feed")
+    """The delivered rows; the widest and largest input, so spread over all cores."""
+    return spread_over_cores(read_table(spark, folder, "case_feed"))
 
 
 def read_current(spark: SparkSession, folder: str) -> DataFrame:

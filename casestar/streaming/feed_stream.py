@@ -11,8 +11,10 @@ restarted stream resumes with the next unprocessed file.
 * :func:`region_month_count_stream` keeps case counts per region and charge
   month current by applying each merge's changes (+1 to the new group, -1 to
   the old group of an updated row).
-* :func:`quality_count_stream` and :func:`latest_row_stream` are streaming
-  aggregations whose state Spark keeps in its state store.
+* :func:`quality_count_stream` counts defects with a streaming aggregation and
+  keeps the lines seen so far as a table, to count repeated lines.
+* :func:`latest_row_stream` is a streaming aggregation whose state Spark keeps
+  in its state store.
 """
 
 from __future__ import annotations
@@ -156,28 +158,49 @@ def upsert_stream(spark: SparkSession, deliveries: str, table: PartitionedTable,
     _run(read_deliveries(spark, deliveries).writeStream.foreachBatch(process), checkpoint)
 
 
+LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("folder", T.StringType(), True),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("epoch", T.LongType(), True),
+    ]
+)
+
+
 def quality_count_stream(spark: SparkSession, deliveries: str, out: str, checkpoint: str) -> DataFrame:
     """Per-folder quality counts over the whole stream.
 
-    Two streaming aggregations: defect counts over all rows, and lines per
-    folder after streaming de-duplication on (file_name, line_no); repeated
-    lines are their difference.
+    Defect counts are a streaming aggregation over all rows. Repeated lines
+    need the lines seen so far: each micro-batch reduces its rows to distinct
+    (folder, file, line) first (combined map-side, so a line delivered many
+    times costs one row per task), anti-joins them against the stored seen
+    lines of earlier micro-batches and stores the new ones under its epoch; a
+    micro-batch run again replaces its own epoch, so it counts once.
     """
     stream = read_deliveries(spark, deliveries)
     flagged = defect_flags(stream)
     sums = [F.sum(F.col(f"_{d}").cast("long")).alias(d) for d in DEFECTS]
     defects = flagged.groupBy("folder").agg(F.count(F.lit(1)).alias("rows"), *sums)
-    lines = stream.dropDuplicates(["file_name", "line_no"]).groupBy("folder").agg(F.count(F.lit(1)).alias("lines"))
-
-    def sink(path: str):
-        def write(batch: DataFrame, _epoch: int) -> None:
-            batch.coalesce(1).write.mode("overwrite").parquet(path)
-        return write
-
-    _run(defects.writeStream.outputMode("complete").foreachBatch(sink(f"{out}/defects")), f"{checkpoint}/defects")
-    _run(lines.writeStream.outputMode("complete").foreachBatch(sink(f"{out}/lines")), f"{checkpoint}/lines")
+    seen_path = f"{out}/lines"
+
+    def write_defects(batch: DataFrame, _epoch: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out}/defects")
+
+    def record_lines(batch: DataFrame, epoch: int) -> None:
+        lines = batch.select("folder", "file_name", "line_no").distinct()
+        fs = FlatTable(spark, seen_path, LINE_SCHEMA).fs
+        if fs.exists(seen_path):
+            earlier = spark.read.schema(LINE_SCHEMA).parquet(seen_path).filter(F.col("epoch") < F.lit(epoch))
+            lines = lines.join(earlier.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        rows = lines.withColumn("epoch", F.lit(epoch).cast("long")).select(*LINE_SCHEMA.fieldNames())
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(seen_path))
+
+    _run(defects.writeStream.outputMode("complete").foreachBatch(write_defects), f"{checkpoint}/defects")
+    _run(stream.writeStream.foreachBatch(record_lines), f"{checkpoint}/lines")
     d = spark.read.parquet(f"{out}/defects")
-    n = spark.read.parquet(f"{out}/lines")
+    n = spark.read.schema(LINE_SCHEMA).parquet(seen_path).groupBy("folder").agg(F.count(F.lit(1)).alias("lines"))
     joined = d.join(n, "folder", "left")
     cols = ["rows", *DEFECTS]
     return joined.select(

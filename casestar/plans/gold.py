@@ -95,16 +95,16 @@ def extend_stored_dimension(gold: GoldTables, current: DataFrame, dim: Dimension
 def extend_stored_dimensions(gold: GoldTables, current: DataFrame) -> dict[str, int]:
     """Append the new members of all four dimensions in one pass over the
     current-state rows; returns how many each dimension gained."""
-    fresh = extend_dimensions({name: t.read() for name, t in gold.dims.items()}, current, DIMENSIONS)
+    fresh, cached = extend_dimensions({name: t.read() for name, t in gold.dims.items()}, current, DIMENSIONS)
     added = {}
-    for d in DIMENSIONS:
-        rows = fresh[d.name].cache()
-        try:
-            added[d.name] = rows.count()
-            if added[d.name]:
+    try:
+        for d in DIMENSIONS:
+            rows, n = fresh[d.name]
+            added[d.name] = n
+            if n:
                 gold.dims[d.name].append(rows.coalesce(1))
-        finally:
-            rows.unpersist()
+    finally:
+        cached.unpersist()
     return added
 
 

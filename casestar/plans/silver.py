@@ -186,6 +186,30 @@ def partition_moves(spark: SparkSession, sf_dir: str, batch: int = 1) -> DataFra
     )
 
 
+def merge_partition_footprint(spark: SparkSession, sf_dir: str, batch: int = 2) -> DataFrame:
+    """Per charge-month partition, the rows a delivery's merge writes into it and
+    moves out of it: the partitions an incremental load has to rewrite.
+
+    inserted: new rows landing in the partition; updated: updated rows whose new
+    partition it is; moved_out: updated rows that leave it for another one.
+    """
+    source = batch_source(read_feed(spark, sf_dir), batch)
+    pairs = merge_pairs(read_current(spark, sf_dir), source, key=KEY, version=VERSION, carry=PARTITION_COLUMNS)
+    changed = pairs.filter(F.col("_decision").isin("insert", UPDATE))
+    moved = ~(F.col("charge_year").eqNullSafe(F.col("_old_charge_year"))
+              & F.col("charge_month").eqNullSafe(F.col("_old_charge_month")))
+    into = changed.select(*PARTITION_COLUMNS,
+                          (F.col("_decision") == "insert").cast("long").alias("inserted"),
+                          (F.col("_decision") == UPDATE).cast("long").alias("updated"),
+                          F.lit(0).cast("long").alias("moved_out"))
+    out_of = changed.filter((F.col("_decision") == UPDATE) & moved).select(
+        F.col("_old_charge_year").alias("charge_year"), F.col("_old_charge_month").alias("charge_month"),
+        F.lit(0).cast("long").alias("inserted"), F.lit(0).cast("long").alias("updated"),
+        F.lit(1).cast("long").alias("moved_out"))
+    return into.unionByName(out_of).groupBy(*PARTITION_COLUMNS).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("inserted", "updated", "moved_out")])
+
+
 def emptied_partitions(spark: SparkSession, sf_dir: str, batch: int = 1) -> DataFrame:
     """Partitions that held rows before the merge of a delivery and none after.
 

@@ -282,3 +282,22 @@ SELECT batch_id, {CLEAN_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY source_modified_ts DESC NULLS LAST, batch_id DESC,
          {TIE_ORDER.split(", ", 1)[1]}) AS rn FROM clean)
 WHERE rn = 1"""
+
+MERGE_PARTITION_FOOTPRINT = f"""WITH {LATEST_CTE},
+s AS (SELECT * FROM latest WHERE batch_id = 2),
+d AS (
+  SELECT s.charge_year, s.charge_month, t.charge_year AS old_year, t.charge_month AS old_month,
+         CASE WHEN t.present IS NULL THEN 'insert'
+              WHEN s.source_modified_ts IS NOT NULL AND (t.source_modified_ts IS NULL
+                   OR s.source_modified_ts > t.source_modified_ts) THEN 'update' END AS decision
+  FROM s LEFT JOIN (SELECT *, true AS present FROM case_current) t ON s.case_id = t.case_id),
+e AS (
+  SELECT charge_year, charge_month, CAST(decision = 'insert' AS BIGINT) AS inserted,
+         CAST(decision = 'update' AS BIGINT) AS updated, CAST(0 AS BIGINT) AS moved_out
+  FROM d WHERE decision IS NOT NULL
+  UNION ALL
+  SELECT old_year, old_month, 0, 0, 1 FROM d
+  WHERE decision = 'update' AND NOT (charge_year IS NOT DISTINCT FROM old_year
+                                     AND charge_month IS NOT DISTINCT FROM old_month))
+SELECT charge_year, charge_month, sum(inserted) AS inserted, sum(updated) AS updated, sum(moved_out) AS moved_out
+FROM e GROUP BY ALL"""

@@ -152,3 +152,22 @@ def test_partition_filter_prunes(spark, scratch):
     years = {r[0] for r in plan.select("charge_year").distinct().collect()}
     assert years <= {2024, None}
     assert plan.filter(F.col("charge_month").isNotNull() & (F.col("charge_month") != 1)).count() == 0
+
+
+def test_compaction_to_several_files_per_partition(spark, scratch):
+    import math
+
+    from casestar.sources.compaction import file_stats
+
+    table = current_table(spark, f"{scratch}/t")
+    rows = read_current(spark, SF)
+    rows.repartition(16).write.partitionBy("charge_year", "charge_month").parquet(table.path)
+    before = {(r["charge_year"], r["charge_month"]): r for r in file_stats(table).collect()}
+    target = 6000
+    all_rows = rows_of(table.read())
+    after = {(r["charge_year"], r["charge_month"]): r for r in compact_partitioned(table, target).collect()}
+    assert rows_of(table.read()) == all_rows
+    for p, r in after.items():
+        assert r["file_count"] <= before[p]["file_count"]
+        assert r["file_count"] <= math.ceil(before[p]["bytes"] / target) + 1
+        assert r["row_count"] == before[p]["row_count"]

@@ -96,13 +96,25 @@ def new_cases_per_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("new_cases"))
 
 
-def approx_distinct_cases_by_folder(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cases per delivery and folder.
-
-    ``rsd`` is the relative standard deviation; 0.01 keeps estimates well
-    inside 5% of the exact count.
+def approx_distinct_cases_by_folder(spark: SparkSession, sf_dir: str, rsd: float = 0.01,
+                                    exact_below: int = 1000) -> DataFrame:
+    """Distinct cases per delivery and folder, estimated with HyperLogLog++.
+
+    ``rsd`` is the sketch's relative standard deviation (0.01 keeps large
+    groups far inside 5% of the exact count). A small group can lose a whole
+    case to one hash collision, which is more than 5% of it, so groups whose
+    estimate is below ``exact_below`` are counted exactly; their distinct pairs
+    are few, so the exact pass stays cheap however large the feed grows.
     """
     feed = read_feed(spark, sf_dir)
-    return feed.groupBy("batch_id", "folder").agg(
-        F.approx_count_distinct(trim_spaces(F.col("case_id")), rsd).cast("double").alias("approx_cases")
-    )
+    cases = feed.select("batch_id", "folder", trim_spaces(F.col("case_id")).alias("case_id"))
+    est = cases.groupBy("batch_id", "folder").agg(
+        F.approx_count_distinct("case_id", rsd).cast("double").alias("approx_cases"))
+    est = est.cache()
+    small = est.filter(F.col("approx_cases") < F.lit(exact_below)).select("batch_id", "folder")
+    exact = (cases.filter(F.col("case_id").isNotNull())
+             .join(F.broadcast(small), ["batch_id", "folder"], "left_semi")
+             .distinct()
+             .groupBy("batch_id", "folder").agg(F.count(F.lit(1)).cast("double").alias("_exact")))
+    out = est.join(exact, ["batch_id", "folder"], "left")
+    return out.select("batch_id", "folder", F.coalesce("_exact", "approx_cases").alias("approx_cases"))

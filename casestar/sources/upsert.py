@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from casestar.operators.latest import latest_per_key
 from casestar.operators.merge import INSERT, UPDATE, merge_pairs, upsert_newer
+from casestar.session import ensure_checkpoint_dir
 from casestar.sources.store import PartitionedTable, PartitionValues, partition_filter
 
 
@@ -54,6 +55,7 @@ def merge_into_table(table: PartitionedTable, source: DataFrame, *, key: str, ve
     anything is written.
     """
     pcols = table.partition_by
+    ensure_checkpoint_dir(table.spark)
     target = table.read()
     carried = list(dict.fromkeys([*pcols, *carry]))
     pairs = merge_pairs(target, source, key=key, version=version, carry=carried, null_safe=null_safe)

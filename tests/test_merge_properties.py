@@ -65,3 +65,19 @@ def test_merge_matches_the_rule(spark, target, source):
         if old is not None:
             assert row[4] == old[4] and row[3] == old[3]
             assert old[1] is None or (row[1] is not None and row[1] >= old[1])
+
+
+def test_large_dimension_numbering_equals_the_single_window(spark):
+    from pyspark.sql import functions as F
+
+    from casestar.operators.dimensions import assign_surrogate_keys
+
+    # Made-up member values, including NULLs and values that sort before others.
+    rows = [(f"v{i % 37:02d}", None if i % 5 == 0 else f"w{i % 11}") for i in range(400)]
+    members = spark.createDataFrame(rows, "a string, b string").distinct()
+    single = assign_surrogate_keys(members, ["a", "b"], "k", 10)
+    spread = assign_surrogate_keys(members, ["a", "b"], "k", 10, single_task_limit=5)
+    assert sorted(map(tuple, single.collect()), key=repr) == sorted(map(tuple, spread.collect()), key=repr)
+    keys = sorted(r["k"] for r in spread.select("k").collect())
+    assert keys == list(range(11, 11 + members.count()))
+    assert spread.filter(F.col("k").isNull()).count() == 0

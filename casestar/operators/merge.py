@@ -138,29 +138,31 @@ def upsert_newer(target: DataFrame, source: DataFrame, *, key: str, version: str
             out.append(F.col("_change"))
         return joined.select(*out)
 
+    # Keyed rows meet in the join; NULL-key rows never match (unless
+    # null_safe) and are added beside it, so they never pile up in the one
+    # shuffle partition NULL hashes to. The column rules are applied once to
+    # the union.
     t_keyed = t.filter(F.col(f"t__{key}").isNotNull())
     s_keyed = s.filter(F.col(f"s__{key}").isNotNull())
-    merged = combine(t_keyed.join(s_keyed, t_keyed[f"t__{key}"] == s_keyed[f"s__{key}"], "full_outer"))
-
+    parts = [t_keyed.join(s_keyed, t_keyed[f"t__{key}"] == s_keyed[f"s__{key}"], "full_outer")]
     t_null = t.filter(F.col(f"t__{key}").isNull())
     s_null = s.filter(F.col(f"s__{key}").isNull())
     if null_safe:
         # At most one NULL-key source row survives de-duplication, so the
         # source side of this join is bounded and is broadcast.
-        stored_null = combine(t_null.join(F.broadcast(s_null), F.col(f"t__{key}").eqNullSafe(F.col(f"s__{key}")), "left"))
+        parts.append(t_null.join(F.broadcast(s_null), F.col(f"t__{key}").eqNullSafe(F.col(f"s__{key}")), "left"))
         any_stored = t_null.select(f"t__{key}").distinct()
         new_null = s_null.join(F.broadcast(any_stored), F.col(f"s__{key}").eqNullSafe(F.col(f"t__{key}")), "left_anti")
-        null_rows = stored_null.unionByName(_as_inserts(new_null, t, combine))
+        parts.append(_with_missing(new_null, t))
     else:
-        kept = combine(_with_missing(t_null, s))
-        null_rows = kept.unionByName(_as_inserts(s_null, t, combine))
-    return merged.unionByName(null_rows)
+        parts.append(_with_missing(t_null, s))
+        parts.append(_with_missing(s_null, t))
+    joined = parts[0]
+    for extra in parts[1:]:
+        joined = joined.unionByName(extra)
+    return combine(joined)
 
 
 def _with_missing(side: DataFrame, other: DataFrame) -> DataFrame:
     """Add the other side's columns as NULLs, as an outer join leaves them."""
     return side.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in other.schema.fields])
-
-
-def _as_inserts(source_rows: DataFrame, target_side: DataFrame, combine) -> DataFrame:
-    return combine(_with_missing(source_rows, target_side))

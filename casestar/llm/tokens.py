@@ -15,7 +15,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-WORD_LIMIT = 800_000  # words remembered before the table starts anew
+WORD_LIMIT = 400_000  # words remembered before the table starts anew
 LONG_WORD = 64  # longer ones are not remembered
 
 

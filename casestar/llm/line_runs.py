@@ -95,10 +95,11 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_documents: int =
     documents or more lose all their lines except in the document with the
     largest doc_id. Other lines stay as they are and in order. The columns of
     ``docs`` come back with the new ``text`` (never NULL; a NULL text is one
-    empty line), followed by ``n_lines`` before and ``n_dropped``. Repeated
+    empty line), followed by ``n_lines`` before and ``n_dropped``, which replace
+    columns of these names. Repeated
     rows count as documents of their own.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("n_lines", "n_dropped")
     ensure_checkpoint_dir(spark)
     doc, text = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.coalesce(F.col("text").cast("string"), F.lit(""))
     cuts = docs.select(doc.alias("doc")).approxQuantile("doc", [i / batches for i in range(1, batches)], 0.01)

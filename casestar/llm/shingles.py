@@ -67,7 +67,7 @@ def shingle_sets(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         ends = np.searchsorted(start, np.cumsum([len(t) + 1 for t in part]))
         grams = np.zeros(max(0, len(h) - SHINGLE + 1), np.uint64)
         for k in range(SHINGLE):
-            grams += h[k: len(h) - SHINGLE + 1 + k] * _STEP[k]
+            grams += h[k: k + len(grams)] * _STEP[k]
         grams = mix(grams)
         at = 0
         for end in ends:

@@ -94,6 +94,14 @@ DEFECTS = [
 ]
 
 
+def require_parseable(feed: DataFrame) -> None:
+    """Raise if any date or version of ``feed`` is present but cannot be parsed."""
+    flags = ["_bad_charge_date", "_bad_resolution_date", "_bad_version"]
+    bad = defect_flags(feed).filter(" or ".join(flags)).select("charge_date", "resolution_date", "source_modified_ts").limit(5).collect()
+    if bad:
+        raise ValueError(f"dates or versions that cannot be parsed: {[tuple(r) for r in bad]}")
+
+
 def invalid_reason(feed: DataFrame) -> DataFrame:
     """Add ``reason``: the first rule a row breaks, NULL for a loadable row."""
     flagged = defect_flags(feed)

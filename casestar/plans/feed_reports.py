@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casestar.functions import fold_spelling, trim_spaces
-from casestar.operators.cleanse import DEFECTS, defect_flags
+from casestar.operators.cleanse import DEFECTS, defect_flags, invalid_reason
 from casestar.plans.silver import cleansed_feed
 from casestar.sources.tables import read_feed
 
@@ -28,6 +28,16 @@ def feed_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality_counts(read_feed(spark, sf_dir), ["batch_id", "folder"])
 
 
+def quarantine_rates_by_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per folder and delivery: the share of rows that the loads quarantine,
+    beside that of the folder's delivery before, to find sources that degrade."""
+    counts = invalid_reason(read_feed(spark, sf_dir)).groupBy("folder", "batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("reason").alias("quarantined"))
+    share = counts.withColumn("quarantined_share", F.col("quarantined") / F.col("rows"))
+    before = F.lag("quarantined_share").over(Window.partitionBy("folder").orderBy("batch_id"))
+    return share.withColumn("previous_share", before)
+
+
 def region_folder_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows whose region text names another region than their delivery folder."""
     feed = read_feed(spark, sf_dir)
@@ -96,25 +106,15 @@ def new_cases_per_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("new_cases"))
 
 
-def approx_distinct_cases_by_folder(spark: SparkSession, sf_dir: str, rsd: float = 0.01,
-                                    exact_below: int = 1000) -> DataFrame:
-    """Distinct cases per delivery and folder, estimated with HyperLogLog++.
+def approx_distinct_cases_by_folder(spark: SparkSession, sf_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Distinct cases per delivery and folder, estimated with one HyperLogLog
+    sketch per group.
 
-    ``rsd`` is the sketch's relative standard deviation (0.01 keeps large
-    groups far inside 5% of the exact count). A small group can lose a whole
-    case to one hash collision, which is more than 5% of it, so groups whose
-    estimate is below ``exact_below`` are counted exactly; their distinct pairs
-    are few, so the exact pass stays cheap however large the feed grows.
+    With 2**14 buckets small groups come out exact and large ones within about
+    one percent. The sketch gets hashes because it would ignore an empty id;
+    NULL ids are no case.
     """
-    feed = read_feed(spark, sf_dir)
-    cases = feed.select("batch_id", "folder", trim_spaces(F.col("case_id")).alias("case_id"))
-    est = cases.groupBy("batch_id", "folder").agg(
-        F.approx_count_distinct("case_id", rsd).cast("double").alias("approx_cases"))
-    est = est.cache()
-    small = est.filter(F.col("approx_cases") < F.lit(exact_below)).select("batch_id", "folder")
-    exact = (cases.filter(F.col("case_id").isNotNull())
-             .join(F.broadcast(small), ["batch_id", "folder"], "left_semi")
-             .distinct()
-             .groupBy("batch_id", "folder").agg(F.count(F.lit(1)).cast("double").alias("_exact")))
-    out = est.join(exact, ["batch_id", "folder"], "left")
-    return out.select("batch_id", "folder", F.coalesce("_exact", "approx_cases").alias("approx_cases"))
+    case = trim_spaces(F.col("case_id"))
+    hashed = F.when(case.isNotNull(), F.xxhash64(case))
+    return read_feed(spark, sf_dir).groupBy("batch_id", "folder").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_buckets)), F.lit(0)).cast("double").alias("approx_cases"))

@@ -179,3 +179,33 @@ SELECT folder, count(*) AS rows,
   count(*) FILTER (WHERE pr < pc) AS resolution_before_charge,
   count(*) - count(DISTINCT row(file_name, line_no)) AS repeated_lines
 FROM f GROUP BY folder"""
+
+FILTERED_STAR_REPORT = """
+WITH span AS (
+    SELECT min(charge_date) AS lo, greatest(max(charge_date), coalesce(max(resolution_date), max(charge_date))) AS hi FROM case_current
+), days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM span)
+SELECT r.region, CAST(year(d) AS INT) AS year, CAST(quarter(d) AS INT) AS quarter, count(*) AS case_count
+FROM case_fact_prior f
+LEFT JOIN region_members r USING (region_key)
+LEFT JOIN outcome_members o USING (outcome_key)
+LEFT JOIN demographic_members m USING (demographic_key)
+LEFT JOIN days ON f.charge_date_key = CAST(strftime(d, '%Y%m%d') AS INT)
+WHERE m.age_group IN ('Under 18', '18-24') AND o.outcome IN ('Convicted', 'Guilty Plea')
+GROUP BY ALL
+"""
+
+RESOLUTION_PROGRESS = """
+WITH cases AS (
+    SELECT CAST(year(charge_date) AS INT) AS charge_year, CAST(month(charge_date) AS INT) AS charge_month,
+           greatest(date_diff('month', charge_date, resolution_date), 0) AS k, resolution_date IS NOT NULL AS resolved
+    FROM case_current WHERE charge_date IS NOT NULL
+), steps AS (
+    SELECT DISTINCT charge_year, charge_month, CASE WHEN resolved THEN k ELSE 0 END AS k FROM cases
+    UNION SELECT charge_year, charge_month, 0 FROM cases
+)
+SELECT s.charge_year, s.charge_month, CAST(s.k AS INT) AS months_since_charge, count(*) AS charged_cases,
+       count(*) FILTER (resolved AND c.k <= s.k) AS resolved_cases,
+       count(*) FILTER (resolved AND c.k <= s.k) / count(*) AS resolved_share
+FROM steps s JOIN cases c USING (charge_year, charge_month)
+GROUP BY s.charge_year, s.charge_month, s.k
+"""

@@ -17,11 +17,12 @@ from casestar.model import (
     INITIAL_RUN_TS,
     KEY,
     PARTITION_COLUMNS,
+    RAW_COLUMNS,
     TIE_BREAK_COLUMNS,
     VERSION,
 )
 from casestar.functions import ts_literal
-from casestar.operators.cleanse import cleanse_cases, invalid_reason
+from casestar.operators.cleanse import cleanse_cases, invalid_reason, require_parseable
 from casestar.operators.latest import latest_per_key
 from casestar.operators.merge import UPDATE, check_single_source_row, merge_pairs
 from casestar.session import new_run_folder
@@ -266,18 +267,38 @@ def initial_load_cases(spark: SparkSession, sf_dir: str, batch: int = 1,
     return table.read()
 
 
+def store_quarantined(feed: DataFrame, path: str) -> None:
+    """Write the rows of ``feed`` that no load should take, with their reason."""
+    bad = invalid_reason(feed).filter(F.col("reason").isNotNull()).select("batch_id", "file_name", "line_no", "reason", *RAW_COLUMNS)
+    bad.write.partitionBy("batch_id").parquet(path)
+
+
 def quarantine_invalid_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delivered rows with a missing key or unparseable dates or version, with the
     first reason that applies; stored in a quarantine table."""
-    from casestar.model import RAW_COLUMNS
-
-    flagged = invalid_reason(read_feed(spark, sf_dir))
-    bad = flagged.filter(F.col("reason").isNotNull()).select("batch_id", "file_name", "line_no", "reason", *RAW_COLUMNS)
     path = f"{new_run_folder(spark, 'quarantine_invalid_rows')}/quarantine/case_feed"
-    bad.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    store_quarantined(read_feed(spark, sf_dir), path)
     return spark.read.parquet(path).select("batch_id", "file_name", "line_no", "reason", *RAW_COLUMNS)
 
 
+def load_validated_cases(spark: SparkSession, sf_dir: str, batch: int = 2, run_ts: datetime = DEFAULT_RUN_TS,
+                         quarantine: bool = True) -> DataFrame:
+    """The silver merge behind a quality gate: a delivery's invalid rows go to a
+    quarantine table, and only the others are parsed, strictly, and merged.
+
+    Without the quarantine, text that cannot be parsed stops the load before
+    the table changes.
+    """
+    table = seed_current(spark, sf_dir, "load_validated_cases")
+    feed = read_feed(spark, sf_dir).filter(F.col("batch_id") == F.lit(batch))
+    if quarantine:
+        store_quarantined(feed, f"{table.path.rsplit('/silver/', 1)[0]}/quarantine/case_feed")
+        feed = loadable_rows(feed)
+    require_parseable(feed)
+    merge_batch(table, batch_source(feed, batch), run_ts, label=run_label(batch, run_ts))
+    return table.read()
+
+
 def loadable_rows(feed: DataFrame) -> DataFrame:
     """The rows that pass the quarantine rules, ready for cleansing."""
     return invalid_reason(feed).filter(F.col("reason").isNull()).drop("reason")

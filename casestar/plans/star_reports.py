@@ -34,6 +34,45 @@ def outcome_share_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     return share_within(counts, ["region"], "case_count")
 
 
+YOUNG_CONVICTIONS = {"age_group": ["Under 18", "18-24"], "outcome": ["Convicted", "Guilty Plea"]}
+
+
+def filtered_star_report(spark: SparkSession, sf_dir: str, by: tuple[str, ...] = ("region", "year", "quarter"),
+                         where: dict[str, list[str]] = YOUNG_CONVICTIONS) -> DataFrame:
+    """Facts by chosen attributes, of those whose attributes have chosen values.
+
+    Attributes are those of the four dimensions and, for the charge date, of
+    the calendar built from the current-state table.
+    """
+    calendar = build_calendar(read_current(spark, sf_dir)).withColumnRenamed("date_key", "charge_date_key")
+    lookups = [(_members(spark, sf_dir, d), d.key, d.values) for d in DIMENSIONS]
+    return star_counts(read_fact(spark, sf_dir), [*lookups, (calendar, "charge_date_key", ["year", "quarter"])], by, where=where)
+
+
+def resolution_progress_by_charge_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per charge month: how many cases, and what share, were resolved within so
+    many months of it.
+
+    Cases are counted per month and delay first; the running sums then go over
+    a few rows for each charge month.
+    """
+    month = lambda c: F.year(c) * 12 + F.month(c)
+    delay = F.greatest(month("resolution_date") - month("charge_date"), F.lit(0))
+    current = read_current(spark, sf_dir).filter(F.col("charge_date").isNotNull())
+    counts = current.groupBy(F.year("charge_date").alias("charge_year"), F.month("charge_date").alias("charge_month"),
+                             F.when(F.col("resolution_date").isNotNull(), delay).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    # Every month has a row for delay 0; open cases count towards it with 0 resolved.
+    steps = counts.groupBy("charge_year", "charge_month", F.coalesce("k", F.lit(0)).alias("k")).agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("k").isNotNull(), F.col("n")).otherwise(0)).alias("resolved"))
+    zero = counts.select("charge_year", "charge_month").distinct().select("*", F.lit(0).alias("k"), F.lit(0).alias("n"), F.lit(0).alias("resolved"))
+    steps = steps.union(zero).groupBy("charge_year", "charge_month", "k").agg(F.sum("n").alias("n"), F.sum("resolved").alias("resolved"))
+    of_month = Window.partitionBy("charge_year", "charge_month")
+    charged = F.sum("n").over(of_month)
+    resolved = F.sum("resolved").over(of_month.orderBy("k"))
+    return steps.select("charge_year", "charge_month", F.col("k").alias("months_since_charge"), charged.alias("charged_cases"),
+                        resolved.alias("resolved_cases"), (resolved / charged).alias("resolved_share"))
+
+
 def demographic_case_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Facts per demographic combination through the star schema."""
     fact = read_fact(spark, sf_dir)

@@ -10,13 +10,17 @@ from casestar.sources.store import PartitionedTable
 def register_table(spark: SparkSession, namespace: str, name: str, table: PartitionedTable) -> str:
     """Create ``namespace`` when missing and point ``namespace.name`` at the table.
 
-    The table is external: dropping the entry never deletes its files.
+    The entry is external, so replacing it never deletes files. A managed table
+    of that name owns its data and is left alone: the call raises instead.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     full = f"`{namespace}`.`{name}`"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
     parts = ", ".join(f"`{p}`" for p in table.partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
+        if spark.catalog.getTable(f"{namespace}.{name}").tableType == "MANAGED":
+            raise ValueError(f"{namespace}.{name} is a managed table with data of its own")
+        spark.sql(f"DROP TABLE {full}")
     partitioned = f" PARTITIONED BY ({parts})" if parts else ""
     spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet{partitioned} LOCATION '{table.path}'")
     if parts:

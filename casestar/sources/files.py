@@ -26,6 +26,10 @@ class FileSystem:
         """Remove ``path`` recursively; callers pass only paths they created."""
         self._fs.delete(self._Path(path), True)
 
+    def delete_empty(self, path: str) -> None:
+        """Remove a folder that holds nothing; fails if it does."""
+        self._fs.delete(self._Path(path), False)
+
     def rename(self, src: str, dst: str) -> None:
         parent = self._Path(dst).getParent()
         if parent is not None and not self._fs.exists(parent):

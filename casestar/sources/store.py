@@ -121,8 +121,19 @@ class PartitionedTable:
         rows.write.mode(mode).partitionBy(*self.partition_by).parquet(path)
 
     def create(self, df: DataFrame) -> None:
-        """Write the whole table (first load): all rows, partitioned."""
-        self._write(df, self.path)
+        """Write the whole table (first load): all rows, partitioned.
+
+        The rows are written beside the table's folder, which then appears in
+        one rename; a stopped first load leaves no table behind.
+        """
+        if self.fs.exists(self.path) and (self.fs.list_dirs(self.path) or self.fs.list_files(self.path)):
+            raise FileExistsError(f"{self.path} already holds a table")
+        parent, name = self.path.rsplit("/", 1)
+        staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+        self._write(df, staging)
+        if self.fs.exists(self.path):
+            self.fs.delete_empty(self.path)
+        self.fs.rename(staging, self.path)
 
     def create_empty(self) -> None:
         """An empty table, so that later merges have a target."""

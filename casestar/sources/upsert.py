@@ -49,6 +49,7 @@ def merge_into_table(table: PartitionedTable, source: DataFrame, *, key: str, ve
     Every stored row appears once afterwards. When several source rows share
     a stored key, the newest of them (ties broken on the other columns)
     decides the update; unmatched source rows are all inserted.
+    A swap that an earlier run left half done is finished first.
 
     ``carry`` names extra stored columns to keep on the decision pairs (as
     ``_old_<name>``) for ``on_pairs``, which sees the classified pairs before
@@ -56,6 +57,7 @@ def merge_into_table(table: PartitionedTable, source: DataFrame, *, key: str, ve
     """
     pcols = table.partition_by
     ensure_checkpoint_dir(table.spark)
+    table.finish_pending()
     target = table.read()
     carried = list(dict.fromkeys([*pcols, *carry]))
     pairs = merge_pairs(target, source, key=key, version=version, carry=carried, null_safe=null_safe)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casestar.functions import is_newer, ts_literal
+from casestar.operators.sizing import broadcast_if_small
 
 INSERT = "insert"
 UPDATE = "update"
@@ -66,16 +67,15 @@ def merge_pairs(target: DataFrame, source: DataFrame, *, key: str, version: str,
     pairs = keyed.join(narrow, keyed[key] == narrow["_t_key"], "left")
     unkeyed = source.filter(F.col(key).isNull())
     if null_safe:
+        # A de-duplicated source has one NULL-key row at most. It goes to the
+        # stored ones, which stay where they are.
         stored_null = narrow.filter(F.col("_t_key").isNull())
-        null_pairs = unkeyed.join(stored_null, unkeyed[key].eqNullSafe(stored_null["_t_key"]), "left")
+        same = lambda stored: unkeyed[key].eqNullSafe(stored["_t_key"])
+        matched = stored_null.join(F.broadcast(unkeyed), same(stored_null)).select(*pairs.columns)
+        one = stored_null.limit(1)
+        null_pairs = matched.unionByName(_with_missing(unkeyed.join(F.broadcast(one), same(one), "left_anti"), narrow))
     else:
-        null_pairs = unkeyed.select(
-            "*",
-            F.lit(None).cast("string").alias("_t_key"),
-            F.lit(None).cast(target.schema[version].dataType).alias("_target_version"),
-            *[F.lit(None).cast(target.schema[c].dataType).alias(f"_old_{c}") for c in carry],
-            F.lit(None).cast("boolean").alias("_in_target"),
-        )
+        null_pairs = _with_missing(unkeyed, narrow)
     both = pairs.unionByName(null_pairs)
     decided = both.withColumn(
         "_decision", _decision(F.col("_in_target"), F.col(version), F.col("_target_version"))
@@ -98,69 +98,48 @@ def check_single_source_row(target: DataFrame, source: DataFrame, *, key: str,
         )
 
 
+def apply_changes(stored: DataFrame, updates: DataFrame, inserts: DataFrame, *, key: str, version: str,
+                  update_columns: Sequence[str], run_ts: datetime,
+                  created: str = "created_ts", modified: str = "modified_ts") -> DataFrame:
+    """``stored`` with newer versions taken from ``updates``, followed by ``inserts``.
+
+    ``updates`` has one row at most for each key; a NULL key matches stored NULL
+    keys. Stored rows meet a small set of updates where they lie, without a
+    shuffle. NULL keys have a join of their own, so that they never pile up in
+    one task of a shuffled one.
+    """
+    run = ts_literal(run_ts)
+    taken = [c for c in stored.columns if c in update_columns and c != modified]
+    new = updates.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_new_{c}") for c in taken])
+
+    def updated(rows: DataFrame, new: DataFrame, same: Column) -> DataFrame:
+        newer = is_newer(F.col(f"_new_{version}"), F.col(version))
+        values = {c: F.col(f"_new_{c}") for c in taken} | {modified: run}
+        return rows.join(new, same, "left").select(*[
+            F.when(newer, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in stored.columns])
+
+    keyed, unkeyed = stored.filter(F.col(key).isNotNull()), stored.filter(F.col(key).isNull())
+    new_keyed, new_unkeyed = broadcast_if_small(new.filter("_key is not null")), F.broadcast(new.filter("_key is null"))
+    return updated(keyed, new_keyed, keyed[key] == new_keyed["_key"]) \
+        .unionByName(updated(unkeyed, new_unkeyed, unkeyed[key].eqNullSafe(new_unkeyed["_key"]))) \
+        .unionByName(inserts.withColumns({created: run, modified: run}).select(*stored.columns))
+
+
 def upsert_newer(target: DataFrame, source: DataFrame, *, key: str, version: str,
                  update_columns: Sequence[str], run_ts: datetime,
                  created: str = "created_ts", modified: str = "modified_ts",
-                 null_safe: bool = False, mark_changes: bool = False) -> DataFrame:
+                 null_safe: bool = False) -> DataFrame:
     """All target rows after merging ``source`` by the version rule.
 
-    ``target`` has the source columns plus the audit columns ``created`` and
-    ``modified``. Columns not in ``update_columns`` keep their stored value on an
-    update (insert-only columns). With ``mark_changes`` a ``_change`` column
-    says ``insert`` or ``update`` for rows this merge wrote, NULL otherwise.
+    ``source`` has one row for each key. ``target`` has its columns plus the
+    audit columns ``created`` and ``modified``. Columns not in
+    ``update_columns`` keep their stored value on an update.
     """
-    cols = target.columns
-    run = ts_literal(run_ts)
-    t = target.select(*[F.col(c).alias(f"t__{c}") for c in cols], F.lit(True).alias("_in_t"))
-    s = source.select(*[F.col(c).alias(f"s__{c}") for c in source.columns], F.lit(True).alias("_in_s"))
-
-    def combine(joined: DataFrame) -> DataFrame:
-        change = (
-            F.when(F.col("_in_t").isNull(), F.lit(INSERT))
-            .when(F.col("_in_s").isNull(), F.lit(None))
-            .when(is_newer(F.col(f"s__{version}"), F.col(f"t__{version}")), F.lit(UPDATE))
-        )
-        joined = joined.withColumn("_change", change)
-        out = []
-        for c in cols:
-            if c in (created, modified):
-                stamped = F.col(f"t__{c}")
-                if c == created:
-                    value = F.when(F.col("_change") == INSERT, run).otherwise(stamped)
-                else:
-                    value = F.when(F.col("_change").isNotNull(), run).otherwise(stamped)
-            elif c in update_columns:
-                value = F.when(F.col("_change").isNotNull(), F.col(f"s__{c}")).otherwise(F.col(f"t__{c}"))
-            else:
-                value = F.when(F.col("_change") == INSERT, F.col(f"s__{c}")).otherwise(F.col(f"t__{c}"))
-            out.append(value.alias(c))
-        if mark_changes:
-            out.append(F.col("_change"))
-        return joined.select(*out)
-
-    # Keyed rows meet in the join; NULL-key rows never match (unless
-    # null_safe) and are added beside it, so they never pile up in the one
-    # shuffle partition NULL hashes to. The column rules are applied once to
-    # the union.
-    t_keyed = t.filter(F.col(f"t__{key}").isNotNull())
-    s_keyed = s.filter(F.col(f"s__{key}").isNotNull())
-    parts = [t_keyed.join(s_keyed, t_keyed[f"t__{key}"] == s_keyed[f"s__{key}"], "full_outer")]
-    t_null = t.filter(F.col(f"t__{key}").isNull())
-    s_null = s.filter(F.col(f"s__{key}").isNull())
-    if null_safe:
-        # At most one NULL-key source row survives de-duplication, so the
-        # source side of this join is bounded and is broadcast.
-        parts.append(t_null.join(F.broadcast(s_null), F.col(f"t__{key}").eqNullSafe(F.col(f"s__{key}")), "left"))
-        any_stored = t_null.select(f"t__{key}").distinct()
-        new_null = s_null.join(F.broadcast(any_stored), F.col(f"s__{key}").eqNullSafe(F.col(f"t__{key}")), "left_anti")
-        parts.append(_with_missing(new_null, t))
-    else:
-        parts.append(_with_missing(t_null, s))
-        parts.append(_with_missing(s_null, t))
-    joined = parts[0]
-    for extra in parts[1:]:
-        joined = joined.unionByName(extra)
-    return combine(joined)
+    stored = target.select(F.col(key).alias("_stored_key")).distinct()
+    same = source[key].eqNullSafe(stored["_stored_key"]) if null_safe else source[key] == stored["_stored_key"]
+    updates = source if null_safe else source.filter(F.col(key).isNotNull())
+    return apply_changes(target, updates, source.join(stored, same, "left_anti"), key=key, version=version,
+                         update_columns=update_columns, run_ts=run_ts, created=created, modified=modified)
 
 
 def _with_missing(side: DataFrame, other: DataFrame) -> DataFrame:

@@ -8,31 +8,40 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casestar.functions import is_newer, ts_literal
 from casestar.model import (
     CALENDAR_SCHEMA,
     DEFAULT_RUN_TS,
     DEMOGRAPHIC,
     DIMENSIONS,
+    FACT_COLUMNS,
     FACT_SCHEMA,
     FACT_UPDATE_COLUMNS,
+    KEY,
     OFFENCE,
     OUTCOME,
     PARTITION_COLUMNS,
     REGION,
+    VERSION,
     Dimension,
 )
 from casestar.operators.calendar import build_calendar
 from casestar.operators.dimensions import extend_dimension, extend_dimensions
 from casestar.operators.facts import build_fact
+from casestar.operators.latest import latest_per_key
+from casestar.operators.sizing import broadcast_if_small
 from casestar.operators.star import sort_rows, top_k
 from casestar.session import new_run_folder
 from casestar.sources.compaction import DEFAULT_TARGET_BYTES, compact_flat, compact_partitioned
 from casestar.sources.flat import FlatTable
-from casestar.sources.store import PartitionedTable
+from casestar.sources.store import PartitionedTable, partition_filter
 from casestar.sources.tables import read_current, read_fact, read_table
 from casestar.sources.upsert import MergeOutcome, merge_into_table
 
 
+MEMBERS_PER_FILE = 1_000_000  # new dimension members that one task writes
+
+
 class GoldTables:
     """The stored star schema under one folder."""
 
@@ -86,7 +95,7 @@ def extend_stored_dimension(gold: GoldTables, current: DataFrame, dim: Dimension
     try:
         n = fresh.count()
         if n:
-            table.append(fresh.coalesce(1))
+            table.append(fresh.coalesce(-(-n // MEMBERS_PER_FILE)))
     finally:
         fresh.unpersist()
     return n
@@ -102,12 +111,62 @@ def extend_stored_dimensions(gold: GoldTables, current: DataFrame) -> dict[str,
             rows, n = fresh[d.name]
             added[d.name] = n
             if n:
-                gold.dims[d.name].append(rows.coalesce(1))
+                gold.dims[d.name].append(rows.coalesce(-(-n // MEMBERS_PER_FILE)))
     finally:
         cached.unpersist()
     return added
 
 
+def changed_cases(current: DataFrame, fact: DataFrame) -> DataFrame:
+    """The rows of ``current`` whose case has no fact yet or an older one.
+
+    Only ids and versions are compared, so a small delivery costs neither
+    lookups nor a shuffle of whole rows for the cases that it left alone. Rows
+    without an id match no fact and stay.
+    """
+    known = fact.filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min(F.struct(VERSION)).alias("oldest"))
+    cases = current.filter(F.col(KEY).isNotNull()).select(KEY, VERSION).join(known, KEY, "left")
+    due = cases.filter(F.col("oldest").isNull() | is_newer(F.col(VERSION), F.col(f"oldest.{VERSION}"))).select(F.col(KEY).alias("_due")).distinct()
+    due = broadcast_if_small(due)
+    return current.join(due, current[KEY] == due["_due"], "left_semi").unionByName(current.filter(F.col(KEY).isNull()))
+
+
+def repair_facts(gold: GoldTables, current: DataFrame, run_ts: datetime) -> int:
+    """Bring stored facts in line with the current-state rows, whatever their
+    versions; returns how many changed.
+
+    Of several rows of a case the newest counts. Only partitions that a changed
+    fact leaves or enters are rewritten; nothing is inserted or deleted.
+    """
+    gold.fact.finish_pending()
+    dims = {name: t.read() for name, t in gold.dims.items()}
+    right = build_fact(current.filter(F.col(KEY).isNotNull()), dims, gold.calendar.read(), run_ts)
+    right = latest_per_key(right, [KEY], VERSION, [c for c in FACT_COLUMNS if c not in (KEY, VERSION)])
+    values = [c for c in FACT_UPDATE_COLUMNS if c != "modified_ts"]
+    right = right.select(F.col(KEY).alias("_case"), *[F.col(c).alias(f"_new_{c}") for c in values])
+    stored = gold.fact.read()
+    keyed = stored.filter(F.col(KEY).isNotNull())
+    pairs = keyed.join(right, keyed[KEY] == right["_case"])
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"_new_{c}"))
+    # Facts of one case may differ from each other, so a changed case is taken
+    # whole and its facts that are right already keep their times.
+    changes = pairs.filter(~same).select("_case", *PARTITION_COLUMNS, *[f"_new_{c}" for c in values]).checkpoint()
+    places = F.array(*[F.struct(*[F.col(prefix + c).alias(c) for c in PARTITION_COLUMNS]) for prefix in ("", "_new_")])
+    affected = [tuple(r["place"]) for r in changes.select(F.explode(places).alias("place")).distinct().collect()]
+    if not affected:
+        return 0
+    new = broadcast_if_small(changes.drop(*PARTITION_COLUMNS).dropDuplicates(["_case"]))
+    rows = stored.filter(partition_filter(PARTITION_COLUMNS, affected))
+    wrong = F.col("_case").isNotNull() & ~same
+    taken = {c: F.col(f"_new_{c}") for c in values} | {"modified_ts": ts_literal(run_ts)}
+    rows = rows.join(new, rows[KEY] == new["_case"], "left").select(*[
+        F.when(wrong, taken[c]).otherwise(F.col(c)).alias(c) if c in taken else F.col(c) for c in FACT_COLUMNS])
+    gold.fact.replace_partitions(rows, affected, label=f"repair {run_ts.isoformat()}")
+    return changes.count()
+
+
 def charge_month_counts(fact: DataFrame) -> DataFrame:
     counts = fact.groupBy("charge_year", "charge_month").agg(F.count(F.lit(1)).alias("fact_count"))
     return sort_rows(counts, ["charge_year", "charge_month"])
@@ -120,13 +179,14 @@ def first_members(dim_df: DataFrame, key: str, k: int = 20) -> DataFrame:
 def run_gold(gold: GoldTables, current: DataFrame, run_ts: datetime, compact: bool = True,
              target_bytes: int = DEFAULT_TARGET_BYTES) -> GoldRun:
     """One gold run over the current-state rows, in order: replace the calendar,
-    extend the four dimensions, build facts against the stored dimensions and
-    calendar, merge them into the fact table by version, compact, report."""
+    extend the four dimensions, build facts of new and newer cases against the
+    stored dimensions and calendar, merge them into the fact table by version, compact, report."""
     gold.ensure()
     refresh_calendar(gold, current)
     added = extend_stored_dimensions(gold, current)
     dims = {name: t.read() for name, t in gold.dims.items()}
-    facts = build_fact(current, dims, gold.calendar.read(), run_ts)
+    gold.fact.finish_pending()
+    facts = build_fact(changed_cases(current, gold.fact.read()), dims, gold.calendar.read(), run_ts)
     outcome = merge_into_table(gold.fact, facts, key="case_id", version="source_modified_ts",
                                update_columns=FACT_UPDATE_COLUMNS, run_ts=run_ts, label=f"gold {run_ts.isoformat()}")
     if compact:
@@ -195,6 +255,16 @@ def build_gold_star(spark: SparkSession, sf_dir: str, run_ts: datetime = DEFAULT
     return gold.fact.read()
 
 
+def repair_fact_keys(spark: SparkSession, sf_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Facts whose keys are missing, stale or dangling take those of the stored
+    cases, against a new calendar and extended dimensions; returns the fact table."""
+    gold, current = GoldTables(spark, f"{new_run_folder(spark, 'repair_fact_keys')}/gold").seed(sf_dir), read_current(spark, sf_dir)
+    refresh_calendar(gold, current)
+    extend_stored_dimensions(gold, current)
+    repair_facts(gold, current, run_ts)
+    return gold.fact.read()
+
+
 def initial_gold_build(spark: SparkSession, sf_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """First gold run: create the gold tables and namespace, build calendar, the
     four dimensions from empty and the fact table; returns the facts."""

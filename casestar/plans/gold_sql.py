@@ -86,6 +86,15 @@ FACT_COLS = ["case_id", "demographic_key", "offence_key", "outcome_key", "region
              "resolution_date_key", "source_modified_ts", "created_ts", "modified_ts", "charge_year", "charge_month"]
 
 
+def _newest_rows(source: str) -> str:
+    """``src``, the rows of ``source``, and ``best``, the newest of each case."""
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in FACT_COLS if c not in ("case_id", "source_modified_ts"))
+    return f"""src AS ({source}),
+best AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY source_modified_ts DESC NULLS LAST, {order}) AS rn
+  FROM src WHERE case_id IS NOT NULL) WHERE rn = 1)"""
+
+
 def _merged_fact(source: str, run: str = RUN) -> str:
     """case_fact_prior after merging ``source``: each stored row once, updated by the
     newest source row of its case when that is newer; unmatched source rows inserted."""
@@ -99,11 +108,7 @@ def _merged_fact(source: str, run: str = RUN) -> str:
             cols.append("t.case_id")
         else:
             cols.append(f"CASE WHEN upd THEN s_row.{c} ELSE t.{c} END AS {c}")
-    order = ", ".join(f"{c} ASC NULLS LAST" for c in FACT_COLS if c not in ("case_id", "source_modified_ts"))
-    return f"""src AS ({source}),
-best AS (SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY source_modified_ts DESC NULLS LAST, {order}) AS rn
-  FROM src WHERE case_id IS NOT NULL) WHERE rn = 1),
+    return f"""{_newest_rows(source)},
 kept AS (
   SELECT t.*,
          coalesce(s.source_modified_ts IS NOT NULL AND (t.source_modified_ts IS NULL
@@ -127,6 +132,16 @@ def gold_fact_after_merge(run: str = RUN) -> str:
 
 GOLD_FACT_AFTER_MERGE = gold_fact_after_merge()
 
+_REPAIRED = [c for c in FACT_COLS if c not in ("case_id", "created_ts", "modified_ts")]
+_WRONG = "s.case_id IS NOT NULL AND (" + " OR ".join(f"t.{c} IS DISTINCT FROM s.{c}" for c in _REPAIRED) + ")"
+
+REPAIRED_FACT_ROWS = f"""WITH {BOUNDS},
+{_newest_rows(fact_rows(EXTENDED_OFFENCE_MEMBERS, EXTENDED_OUTCOME_MEMBERS, EXTENDED_REGION_MEMBERS, EXTENDED_DEMOGRAPHIC_MEMBERS))}
+SELECT t.case_id, {", ".join(f"CASE WHEN {_WRONG} THEN s.{c} ELSE t.{c} END AS {c}" for c in _REPAIRED[:7])}, t.created_ts,
+       CASE WHEN {_WRONG} THEN {RUN} ELSE t.modified_ts END AS modified_ts,
+       {", ".join(f"CASE WHEN {_WRONG} THEN s.{c} ELSE t.{c} END AS {c}" for c in _REPAIRED[7:])}
+FROM case_fact_prior t LEFT JOIN best s ON t.case_id = s.case_id"""
+
 FIRST_DEMOGRAPHIC_MEMBERS = """SELECT demographic_key, age_group, gender, ethnicity FROM demographic_members
 ORDER BY demographic_key LIMIT 20"""
 

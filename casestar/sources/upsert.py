@@ -2,9 +2,10 @@
 
 Only the partitions that the merge changes are rewritten: the partitions of
 inserted rows, and the old and new partitions of updated rows (a revised case
-can change month). The decision join reads a narrow key, version and
-partition projection of the whole table, because a case may sit in any
-partition; the rewrite reads only the affected partitions.
+can change month). A case may sit in any partition, so the decisions read a
+narrow key, version and partition projection of the whole table, which a small
+delivery cuts to its own keys before anything is shuffled. The rewrite reads
+only the affected partitions.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casestar.operators.latest import latest_per_key
-from casestar.operators.merge import INSERT, UPDATE, merge_pairs, upsert_newer
+from casestar.operators.merge import INSERT, UPDATE, apply_changes, merge_pairs
+from casestar.operators.sizing import broadcast_if_small
 from casestar.session import ensure_checkpoint_dir
 from casestar.sources.store import PartitionedTable, PartitionValues, partition_filter
 
@@ -59,44 +61,39 @@ def merge_into_table(table: PartitionedTable, source: DataFrame, *, key: str, ve
     ensure_checkpoint_dir(table.spark)
     table.finish_pending()
     target = table.read()
-    carried = list(dict.fromkeys([*pcols, *carry]))
-    pairs = merge_pairs(target, source, key=key, version=version, carry=carried, null_safe=null_safe)
-    # The classified pairs (one row per source row) are checkpointed to the
-    # shared checkpoint folder: later steps read them instead of recomputing
-    # the source, and their plans start from the checkpoint.
-    pairs = pairs.checkpoint(eager=True)
+    source = source.cache()
     try:
-        if on_pairs is not None:
-            on_pairs(pairs)
-        # One small aggregate gives both the decision counts and the affected
-        # partitions: new partitions of written rows, old ones of updated rows.
-        summary = pairs.groupBy("_decision", *pcols, *[f"_old_{p}" for p in pcols]).count().collect()
-        decisions: dict[str, int] = {}
-        affected_set: dict[PartitionValues, None] = {}
-        for r in summary:
-            decisions[r["_decision"]] = decisions.get(r["_decision"], 0) + int(r["count"])
-            if r["_decision"] in (INSERT, UPDATE):
-                affected_set[tuple(r[p] for p in pcols)] = None
-            if r["_decision"] == UPDATE:
-                affected_set[tuple(r[f"_old_{p}"] for p in pcols)] = None
-        affected = list(affected_set)
-        outcome = MergeOutcome(decisions=decisions, affected=affected)
-        if not affected:
-            table.record_commit(label)
-            return outcome
-        # The changed source rows come from the persisted pairs: inserts once
-        # each (repeats kept); for updates the newest source row per key, so a
-        # stored row is rewritten once however many source rows share its key.
-        changed = pairs.filter(F.col("_decision").isin(INSERT, UPDATE))
-        ties = [c for c in source.columns if c not in (key, version)]
-        updates = latest_per_key(changed.filter(F.col("_decision") == UPDATE).select(*source.columns),
-                                 [key], version, ties)
-        inserts = changed.filter(F.col("_decision") == INSERT).select(*source.columns)
-        changed_source = updates.unionByName(inserts)
-        stored = target.filter(partition_filter(pcols, affected))
-        rows = upsert_newer(stored, changed_source, key=key, version=version,
-                            update_columns=update_columns, run_ts=run_ts, null_safe=null_safe)
-        outcome.emptied = table.replace_partitions(rows, affected, label=label, on_swapped=on_swapped)
-        return outcome
+        delivered = broadcast_if_small(source.select(F.col(key).alias("_delivered")).distinct())
+        same = target[key].eqNullSafe(delivered["_delivered"]) if null_safe else target[key] == delivered["_delivered"]
+        # One row per source row and stored row it meets, kept in the shared
+        # checkpoint folder: later steps start from there.
+        pairs = merge_pairs(target.join(delivered, same, "left_semi"), source, key=key, version=version,
+                            carry=list(dict.fromkeys([*pcols, *carry])), null_safe=null_safe).checkpoint()
     finally:
-        pairs.unpersist()
+        source.unpersist()
+    if on_pairs is not None:
+        on_pairs(pairs)
+    # One small aggregate gives both the decision counts and the affected
+    # partitions: new partitions of written rows, old ones of updated rows.
+    new, old = (F.struct(*[F.col(prefix + p).alias(p) for p in pcols]) for prefix in ("", "_old_"))
+    places = F.when(F.col("_decision") == UPDATE, F.array(new, old)).otherwise(F.array(new))
+    decisions: dict[str, int] = {}
+    affected: dict[PartitionValues, None] = {}
+    for r in pairs.select("_decision", F.posexplode(places).alias("i", "place")).groupBy("_decision", "i", "place").count().collect():
+        if r["i"] == 0:
+            decisions[r["_decision"]] = decisions.get(r["_decision"], 0) + r["count"]
+        if r["_decision"] in (INSERT, UPDATE):
+            affected[tuple(r["place"])] = None
+    outcome = MergeOutcome(decisions=decisions, affected=list(affected))
+    if not affected:
+        table.record_commit(label)
+        return outcome
+    # Inserts are taken once each (repeats kept); of the updates of one key the
+    # newest, so a stored row is rewritten once however many share its key.
+    changed = pairs.select("_decision", *source.columns)
+    ties = [c for c in source.columns if c not in (key, version)]
+    updates = latest_per_key(changed.filter(F.col("_decision") == UPDATE), [key], version, ties)
+    rows = apply_changes(target.filter(partition_filter(pcols, outcome.affected)), updates, changed.filter(F.col("_decision") == INSERT),
+                         key=key, version=version, update_columns=update_columns, run_ts=run_ts)
+    outcome.emptied = table.replace_partitions(rows, outcome.affected, label=label, on_swapped=on_swapped)
+    return outcome

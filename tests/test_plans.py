@@ -4,11 +4,12 @@ filters and column pruning reaching the scans, broadcasts only of small sides.""
 from __future__ import annotations
 
 from conftest import data_dir
-from casestar.model import KEY, TIE_BREAK_COLUMNS, VERSION
+from casestar.model import CURRENT_UPDATE_COLUMNS, DEFAULT_RUN_TS, KEY, TIE_BREAK_COLUMNS, VERSION
 from casestar.operators.latest import latest_per_key
+from casestar.operators.merge import apply_changes
 from casestar.plans import feed_reports, gold, silver, star_reports
 from casestar.plans.silver import batch_source
-from casestar.sources.tables import read_feed
+from casestar.sources.tables import read_current, read_feed
 
 SF = data_dir("sf0.001")
 
@@ -60,3 +61,10 @@ def test_dimension_lookups_are_broadcast(spark):
 def test_aggregates_combine_before_the_shuffle(spark):
     plan = physical(silver.region_month_case_counts(spark, SF))
     assert "partial_count" in plan
+
+
+def test_a_small_delivery_leaves_stored_rows_where_they_are(spark):
+    stored = read_current(spark, SF)
+    few = stored.limit(5).checkpoint()
+    plan = physical(apply_changes(stored, few, few, key=KEY, version=VERSION, update_columns=CURRENT_UPDATE_COLUMNS, run_ts=DEFAULT_RUN_TS))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan

@@ -95,3 +95,10 @@ def test_gold_replay_matches_brute_force(spark, last):
     got = replay.gold_replay_over_batches(spark, SF, last)
     con = brute_force_gold(SF, last, with_facts=True)
     assert spark_rows(got) == duck_rows(con, "SELECT * FROM case_fact_prior")
+
+
+def test_fact_history_holds_the_facts_after_every_delivery(spark):
+    history = replay.fact_history_by_version(spark, SF, 3).checkpoint()
+    for b in range(4):
+        stood = history.filter(f"first_batch <= {b} and {b} <= last_batch").drop("first_batch", "last_batch")
+        assert spark_rows(stood) == duck_rows(brute_force_gold(SF, b, with_facts=True), "SELECT * FROM case_fact_prior")

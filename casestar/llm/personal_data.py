@@ -25,6 +25,8 @@ PATTERNS = {
 # an "@" or four digits.
 IDENTIFIER = r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D@]*+@[^\x20\x09-\x0D]|(?:[^\x20\x09-\x0D0-9]*+[0-9]){4})[^\x20\x09-\x0D]*+"
 CONTEXT_CHARS = 64
+BLOCK = 512  # matches whose places are summed up together
+SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 ROUNDS = 3
 MIN_INSTANCES = 5  # different identifiers that a pattern must have been seen with
 CONFIDENCE = 0.8
@@ -53,21 +55,35 @@ def _valid(kind: str, match: Column) -> Column:
 
 
 def _spans(text: Column, pattern: str, kind: str | None) -> Column:
-    """``kind, start, end, value`` of all matches, in code points.
+    """``kind, start, end, value, before`` of all matches, in code points.
 
     The text between two matches and the matches themselves, in turn, make up
-    the whole text, so their lengths give the places.
+    the whole text, so their lengths give the places. Places are summed up in
+    blocks, so that a text of very many matches does not copy its list for each.
+    ``before`` ends where the match starts and reaches back ``CONTEXT_CHARS``,
+    but not beyond the match before it.
     """
+    def running(steps: Column, length, item) -> Column:
+        """``item(place, step)`` of each step, and the place after the last."""
+        start = F.struct(F.lit(0).alias("at"), F.filter(F.array(item(F.lit(0), F.get(steps, 0))), lambda _: F.lit(False)).alias("out"))
+        return F.aggregate(steps, start, lambda s, x: F.struct(
+            (s["at"] + length(x)).alias("at"), F.concat(s["out"], F.array(item(s["at"], x))).alias("out")))
+
     def placed(between: Column, found: Column) -> Column:
-        steps = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, m: F.struct(F.length(b).alias("b"), m.alias("m")))
-        start = F.aggregate(
-            steps, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>").alias("out")),
-            lambda s, x: F.struct(
-                (s["at"] + x["b"] + F.length(x["m"])).alias("at"),
-                F.concat(s["out"], F.array(F.struct(F.lit(kind).cast("string").alias("kind"), (s["at"] + x["b"]).alias("start"),
-                                                    (s["at"] + x["b"] + F.length(x["m"])).alias("end"), x["m"].alias("value")))).alias("out")))
-        return start["out"]
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: placed(F.split(text, pattern), found))
+        steps = F.zip_with(F.slice(between, 1, F.size(found)), F.concat(F.array(F.lit("")), found), lambda b, last: F.struct(
+            F.length(b).alias("gap"), F.right(F.concat(last, b), F.lit(CONTEXT_CHARS)).alias("before")))
+        steps = F.zip_with(F.slice(steps, 1, F.size(found)), found, lambda x, m: F.struct(
+            x["gap"].alias("gap"), F.length(m).alias("chars"), m.alias("value"), x["before"].alias("before")))
+        blocks = let(steps, lambda all_steps: F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(found) - 1) / BLOCK).cast("int")), lambda i: running(
+                F.slice(all_steps, i * BLOCK + 1, BLOCK), lambda x: x["gap"] + x["chars"], lambda at, x: F.struct(
+                    F.lit(kind).cast("string").alias("kind"), (at + x["gap"]).alias("start"), (at + x["gap"] + x["chars"]).alias("end"),
+                    x["value"].alias("value"), x["before"].alias("before")))))
+        return let(blocks, lambda parts: F.flatten(F.zip_with(parts, running(parts, lambda p: p["at"], lambda at, p: at)["out"], lambda p, at: F.transform(
+            p["out"], lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + at).alias("start"), (s["end"] + at).alias("end"),
+                                         s["value"].alias("value"), s["before"].alias("before"))))))
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
+        F.size(found) > 0, placed(F.split(text, pattern), found)).otherwise(F.array().cast(SPANS)))
 
 
 def base_spans(text: Column, kind: str) -> Column:
@@ -75,17 +91,15 @@ def base_spans(text: Column, kind: str) -> Column:
     pass the kind's test. ``text`` must not be NULL."""
     may_hold = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+")),
                 "ip": text.rlike(r"[0-9]\.[0-9]"), "card": text.rlike(r"[0-9](?:[\x20-]?[0-9]){11}")}[kind]
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    return F.when(may_hold, F.filter(_spans(text, PATTERNS[kind], kind), lambda s: _valid(kind, s["value"]))).otherwise(none)
+    return F.when(may_hold, F.filter(_spans(text, PATTERNS[kind], kind), lambda s: _valid(kind, s["value"]))).otherwise(F.array().cast(SPANS))
 
 
 def email_spans(text: Column) -> Column:
     return base_spans(text, "email")
 
 
-def _context(text: Column, start: Column) -> Column:
-    """The word before a span, with letters lower-cased and digits as 0."""
-    before = F.substr(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
+def _context(before: Column) -> Column:
+    """The last word before a span, with letters lower-cased and digits as 0."""
     word = F.regexp_extract(before, r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)
     return F.regexp_replace(F.lower(word), "[0-9]", "0")
 
@@ -126,9 +140,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     read = read.select("*", F.concat(*[base_spans(text, k) for k in KINDS]).alias("forms"))
     overlap = lambda s: F.exists("forms", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     likely = F.when(text.rlike("[0-9@]"), F.filter(_spans(text, IDENTIFIER, None), lambda s: ~overlap(s))) \
-        .otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>"))
+        .otherwise(F.array().cast(SPANS))
     seen = F.transform(F.concat("forms", likely), lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(s["value"]).alias("instance"), _context(text, s["start"]).alias("pattern")))
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(s["value"]).alias("instance"), _context(s["before"]).alias("pattern")))
     read = read.select("row", "doc_id", seen.alias("seen")).checkpoint()
     words = read.select("row", F.explode("seen").alias("s")).select("row", "s.*").where("pattern <> ''")
     scores = _pattern_scores(words.select("pattern", "instance", "kind"))

@@ -91,6 +91,13 @@ def test_personal_data(docs, texts):
     assert got == {r[0]: plain.personal_data(r[1]) for r in texts}
 
 
+def test_places_in_a_text_of_very_many_matches(spark):
+    """Invented addresses, more than are summed up in one block."""
+    text = "".join(f"é{'-' * (i % 3)} a{i}@b.example\n" for i in range(3 * personal_data.BLOCK + 1))
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text, None, None)], SCHEMA)).first()
+    assert [tuple(s) for s in row.base] == plain.personal_data(text)
+
+
 def test_contexts_find_further_identifiers(spark):
     """Invented numbers: the word before them tells what they are."""
     rows = [(i, f"text{i} phone: +1 555 010 {1000 + i} end and total 20{10 + i} too", None, None) for i in range(30)]

@@ -35,7 +35,7 @@ def repeated_window_words(tokens: Column) -> Column:
         F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(F.lit(0).cast("long")))).otherwise(F.lit(0).cast("long"))
 
 
-def judge_documents(docs: DataFrame, max_documents: int = 50, least_left: float = 0.5) -> DataFrame:
+def judge_documents(docs: DataFrame, max_documents: int = 50, least_left: float = 0.5, max_share: float = 0.1, small_host: int = 3) -> DataFrame:
     """Word statistics and a verdict for every row of ``docs``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``, the host. Returns
@@ -44,7 +44,8 @@ def judge_documents(docs: DataFrame, max_documents: int = 50, least_left: float
 
     Lines are compared without case and spacing. A line found in more than
     ``max_documents`` different texts of a host counts as removed from all of
-    them but one. A document is rejected if it fails the word rules or if less
+    them but one. Where ``max_share`` of the host's documents is less than
+    that, this share is the limit, though never below ``small_host``. A document is rejected if it fails the word rules or if less
     than ``least_left`` of its line characters would be left. Copies of a text
     count once, since repeating a text does not make its lines boilerplate.
     NULL texts have no words and so fail; a NULL host is a host of its own.
@@ -64,7 +65,10 @@ def judge_documents(docs: DataFrame, max_documents: int = 50, least_left: float
         repeated_window_words(w).alias("n_repeat_words"), F.transform("lines", line).alias("lines")).checkpoint()
     found = measured.select("row", "host", "text_hash", F.explode("lines").alias("l")).select("row", "host", "text_hash", "l.*")
     common = found.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(
-        F.count("*").alias("documents"), F.min("text_hash").alias("keeper")).where(F.col("documents") > max_documents)
+        F.count("*").alias("documents"), F.min("text_hash").alias("keeper")).where(F.col("documents") > min(small_host, max_documents))
+    hosts = measured.groupBy("host").agg(F.countDistinct("text_hash").alias("host_documents"))
+    limit = F.least(F.lit(max_documents), F.greatest(F.lit(small_host), max_share * F.col("host_documents")))
+    common = common.join(hosts, "host").where(F.col("documents") > limit).select("host", "line", "keeper")
     removed = found.join(common, ["host", "line"]).where("text_hash <> keeper").groupBy("row").agg(F.sum("chars").alias("removed_chars"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda s, x: s + x["chars"])

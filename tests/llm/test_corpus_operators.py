@@ -80,6 +80,15 @@ def test_lines_that_a_host_repeats_leave_documents_depleted(spark):
     assert sum(kept[i] for i in range(6)) == 1 and all(kept[i] for i in kept if i >= 10)
 
 
+def test_lines_are_common_by_the_size_of_their_host(spark):
+    own = lambda i: " ".join(f"w{i}x{j}" for j in range(12))
+    shared = "\n".join(" ".join(f"menu{k}x{j}" for j in range(12)) for k in range(3))
+    rows = [(i, f"{shared}\n{own(i)}", None, "small") for i in range(8)]
+    rows += [(100 + i, f"{shared}\n{own(i)}" if i < 8 else own(i), None, "large") for i in range(100)]
+    kept = {r.doc_id for r in line_quality.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect() if r.kept}
+    assert len([i for i in kept if i < 100]) == 1 and len([i for i in kept if i >= 100]) == 100
+
+
 def test_common_lines(docs, texts):
     got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in line_runs.drop_common_lines(docs).collect()}
     assert got == plain.without_common_lines({r[0]: r[1] for r in texts})

@@ -43,12 +43,13 @@ def judge_documents(docs: DataFrame, max_documents: int = 50, least_left: float
     base_failed, removed_chars, kept``.
 
     Lines are compared without case and spacing. A line found in more than
-    ``max_documents`` different texts of a host counts as removed from all of
-    them but one. Where ``max_share`` of the host's documents is less than
+    ``max_documents`` documents of a host counts as removed from all of them
+    but one. Where ``max_share`` of the host's documents is less than
     that, this share is the limit, though never below ``small_host``. A document is rejected if it fails the word rules or if less
-    than ``least_left`` of its line characters would be left. Copies of a text
-    count once, since repeating a text does not make its lines boilerplate.
-    NULL texts have no words and so fail; a NULL host is a host of its own.
+    than ``least_left`` of its line characters would be left. A page that a
+    host serves under many ids is as many documents, so one of them stays. Rows
+    that repeat a ``doc_id`` are one document, rows without one are each their
+    own. NULL texts have no words and so fail; a NULL host is a host of its own.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text, w = F.col("text"), F.col("w")
@@ -58,18 +59,18 @@ def judge_documents(docs: DataFrame, max_documents: int = 50, least_left: float
     read = read.select("row", "doc_id", "source", "text", words(text).alias("w"), lines.alias("lines"))
     line = lambda x: F.struct(F.xxhash64(F.regexp_replace(F.lower(strip_spaces(x)), SPACE_RUN, " ")).alias("line"), F.length(x).alias("chars"))
     measured = read.select(
-        "row", "doc_id", F.xxhash64("source").alias("host"), F.xxhash64("text").alias("text_hash"),
+        "row", "doc_id", F.xxhash64("source").alias("host"), F.xxhash64(F.col("doc_id").isNull(), F.coalesce("doc_id", "row")).alias("document"),
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]++", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_window_words(w).alias("n_repeat_words"), F.transform("lines", line).alias("lines")).checkpoint()
-    found = measured.select("row", "host", "text_hash", F.explode("lines").alias("l")).select("row", "host", "text_hash", "l.*")
-    common = found.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(
-        F.count("*").alias("documents"), F.min("text_hash").alias("keeper")).where(F.col("documents") > min(small_host, max_documents))
-    hosts = measured.groupBy("host").agg(F.countDistinct("text_hash").alias("host_documents"))
+    found = measured.select("row", "host", "document", F.explode("lines").alias("l")).select("row", "host", "document", "l.*")
+    common = found.select("host", "line", "document").distinct().groupBy("host", "line").agg(
+        F.count("*").alias("documents"), F.min("document").alias("keeper")).where(F.col("documents") > min(small_host, max_documents))
+    hosts = measured.groupBy("host").agg(F.countDistinct("document").alias("host_documents"))
     limit = F.least(F.lit(max_documents), F.greatest(F.lit(small_host), max_share * F.col("host_documents")))
     common = common.join(hosts, "host").where(F.col("documents") > limit).select("host", "line", "keeper")
-    removed = found.join(common, ["host", "line"]).where("text_hash <> keeper").groupBy("row").agg(F.sum("chars").alias("removed_chars"))
+    removed = found.join(common, ["host", "line"]).where("document <> keeper").groupBy("row").agg(F.sum("chars").alias("removed_chars"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda s, x: s + x["chars"])
     gone = F.coalesce("removed_chars", F.lit(0))

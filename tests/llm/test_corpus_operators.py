@@ -89,6 +89,14 @@ def test_lines_are_common_by_the_size_of_their_host(spark):
     assert len([i for i in kept if i < 100]) == 1 and len([i for i in kept if i >= 100]) == 100
 
 
+def test_one_of_the_copies_of_a_page_stays_on_its_host(spark):
+    """An invented notice under many ids, also in repeated rows."""
+    notice = "This page has moved and cannot be shown here any more, please go back\nAsk the desk if that does not help"
+    rows = [(i, notice, None, "host") for i in range(60)] + [(200, notice, None, "other")] * 9
+    kept = [r.doc_id for r in line_quality.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect() if r.kept]
+    assert len([i for i in kept if i < 60]) == 1 and kept.count(200) == 9
+
+
 def test_common_lines(docs, texts):
     got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in line_runs.drop_common_lines(docs).collect()}
     assert got == plain.without_common_lines({r[0]: r[1] for r in texts})

@@ -22,8 +22,14 @@ SEQUENCE_TOKENS = 4096
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with text in a language; those without any letter go."""
-    return identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Documents with text in a language; those without any letter go.
+
+    Where no document has a label to learn languages from, letters alone decide.
+    """
+    model = learn_languages(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 sys.path.insert(0, os.path.dirname(__file__))
 import plain
 
+import corpus_pipeline
 from casestar.llm import (embedding_links, languages, line_quality, line_runs, mixing, near_duplicates, packing, personal_data, token_counts,
                           tokens, web_archives)
 
@@ -216,6 +217,11 @@ def test_languages_of_mixed_texts(spark):
     assert set(got[2].lang_shares) == {"aa", "bb"} and set(got[1].lang_shares) == {"aa"} and 0.5 < got[2].score < 0.9
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "s"), (2, "12 !", None, "s"), (3, None, None, "s"), (4, "7 \u4e2d", None, "s"), (5, "", None, "s")], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.in_known_language(spark, docs, "").collect()} == {1, 4}
+
+
 OVER_DOCUMENTS = [near_duplicates.near_duplicate_groups, near_duplicates.drop_near_duplicates, line_quality.judge_documents, line_runs.drop_common_lines,
                   personal_data.find_personal_data, mixing.mix_sources, mixing.draw_mix,
                   lambda d: languages.identify_languages(d, languages.learn_languages(d)),

@@ -21,9 +21,16 @@ PATTERNS = {
     "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A word that may identify someone without having one of the forms: it holds
-# an "@" or four digits.
-IDENTIFIER = r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D@]*+@[^\x20\x09-\x0D]|(?:[^\x20\x09-\x0D0-9]*+[0-9]){4})[^\x20\x09-\x0D]*+"
+# A word of digit groups, such as "(555)" or "010-1234", without the punctuation
+# after it. Four groups between dots are left to the form of addresses.
+NUMBER = (r"(?![0-9]++(?:\.[0-9]++){3})\(?[0-9]++(?:[().-]{1,2}[0-9]++)*+\)?"
+          r"(?=[.,;:!?)\]\"'>]*+(?![^\x20\x09-\x0D]))")
+# What may identify someone without having one of the forms: such words in a row
+# with four digits together, or any word that holds an "@" or four digits. A
+# first word of nine digits is long enough for a number of its own.
+IDENTIFIER = (r"(?<![^\x20\x09-\x0D])(?:(?=(?:[().-]*+[0-9]){9})" + NUMBER
+              + r"|(?=(?:[\x20().-]{0,3}+[0-9]){4})" + NUMBER + r"(?:\x20" + NUMBER + ")*+"
+              r"|(?:[^\x20\x09-\x0D@]*+@[^\x20\x09-\x0D]|(?:[^\x20\x09-\x0D0-9]*+[0-9]){4})[^\x20\x09-\x0D]*+)")
 CONTEXT_CHARS = 64
 BLOCK = 512  # matches whose places are summed up together
 SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
@@ -128,9 +135,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ``base`` has the fixed forms, ``found`` further identifiers. Spans of fixed
     forms are the seeds: the words before them become patterns, which are
-    scored over the whole corpus together with all words that look like
-    identifiers. Patterns whose instances are nearly all of one kind then mark
-    such words as that kind. Both are sorted by start, then kind as in
+    scored over the whole corpus together with all words and spaced numbers that
+    look like identifiers. Patterns whose instances are nearly all of one kind
+    then mark these as that kind. Both are sorted by start, then kind as in
     ``KINDS``. NULL texts count as empty. Repeated rows are treated alike, and
     further columns are ignored.
     """
@@ -139,7 +146,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     read = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     read = read.select("*", F.concat(*[base_spans(text, k) for k in KINDS]).alias("forms"))
     overlap = lambda s: F.exists("forms", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    likely = F.when(text.rlike("[0-9@]"), F.filter(_spans(text, IDENTIFIER, None), lambda s: ~overlap(s))) \
+    likely = F.when(text.rlike("[0-9@]"), F.filter(_spans(text, IDENTIFIER, None), lambda s: s["value"].rlike("@|(?:[^0-9]*+[0-9]){4}") & ~overlap(s))) \
         .otherwise(F.array().cast(SPANS))
     seen = F.transform(F.concat("forms", likely), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(s["value"]).alias("instance"), _context(s["before"]).alias("pattern")))

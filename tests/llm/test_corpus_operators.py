@@ -125,6 +125,18 @@ def test_contexts_find_further_identifiers(spark):
     assert not any(found.values())
 
 
+def test_contexts_find_numbers_written_in_groups(spark):
+    """Invented numbers in the ways that people space them."""
+    rows = [(i, f"text{i} phone: +1 555 010 {1000 + i} end", None, None) for i in range(30)]
+    numbers = ["555 010 1234", "(555) 010-1234", "555.010.1234", "1 (555) 010 1234", "5550101234", "555-010-1234"]
+    rows += [(100 + i, f"my phone: {n}, or code 77 88 12", None, None) for i, n in enumerate(numbers)]
+    rows += [(200, "phone: 5550101234 20 items", None, None), (201, "phone: 12 34ab", None, None), (202, "7 " * 40_000 + "phone: 555 010 1234", None, None)]
+    text = {r[0]: r[1] for r in rows}
+    found = {r.doc_id: [text[r.doc_id][s.start:s.end] for s in r.found] for r in personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[100 + i] for i in range(len(numbers))] == [[n] for n in numbers]
+    assert (found[200], found[201], found[202]) == (["5550101234"], [], ["555 010 1234"])
+
+
 def test_packing_keeps_every_token(docs, texts, tokenizer):
     rows = packing.pack_sequences(packing.token_pieces(docs, tokenizer, 256), 256).toPandas()
     plain_tokens, want = Tokenizer.from_file(tokenizer), {}

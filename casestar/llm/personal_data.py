@@ -116,18 +116,25 @@ def _pattern_scores(links: DataFrame) -> DataFrame:
 
     Instances with a fixed form are certain of their kind. In each round a
     pattern takes the mean certainty of its instances, and an instance without
-    a form takes that of its best pattern.
+    a form takes that of its best pattern. Only patterns seen with
+    ``MIN_INSTANCES`` known instances are returned. Known are those with a form
+    and, from the next round on, those that a returned pattern of high
+    confidence has marked, so that they can lead to further patterns.
     """
     certain = [F.max((F.col("kind") == k).cast("double")).alias(k) for k in KINDS]
     links = links.groupBy("pattern", "instance").agg(*[F.coalesce(c, F.lit(0.0)).alias(k) for c, k in zip(certain, KINDS)],
-                                                     F.max(F.col("kind").isNotNull()).alias("seed")).checkpoint()
+                                                     F.max(F.col("kind").isNotNull()).alias("seed")).withColumn("known", F.col("seed")).checkpoint()
     for turn in range(ROUNDS):
-        patterns = links.groupBy("pattern").agg(*[F.avg(k).alias(f"{k}_share") for k in KINDS], F.count_if("seed").alias("seeds"))
+        patterns = links.groupBy("pattern").agg(*[F.avg(k).alias(f"{k}_share") for k in KINDS], F.count_if("known").alias("known_instances"))
+        enough = F.col("known_instances") >= MIN_INSTANCES
         if turn == ROUNDS - 1:
-            return patterns.where(F.col("seeds") >= MIN_INSTANCES)
-        best = links.where("not seed").join(patterns, "pattern").groupBy("instance").agg(*[F.max(f"{k}_share").alias(f"{k}_best") for k in KINDS])
+            return patterns.where(enough)
+        marks = enough & (F.greatest(*[F.col(f"{k}_share") for k in KINDS]) >= CONFIDENCE)
+        best = links.where("not seed").join(patterns.withColumn("marks", marks), "pattern").groupBy("instance").agg(
+            *[F.max(f"{k}_share").alias(f"{k}_best") for k in KINDS], F.max("marks").alias("marked"))
         links = links.join(best, "instance", "left").select(
-            "pattern", "instance", "seed", *[F.when(F.col("seed"), F.col(k)).otherwise(F.coalesce(f"{k}_best", F.lit(0.0))).alias(k) for k in KINDS]).checkpoint()
+            "pattern", "instance", "seed", *[F.when(F.col("seed"), F.col(k)).otherwise(F.coalesce(f"{k}_best", F.lit(0.0))).alias(k) for k in KINDS],
+            (F.col("known") | F.coalesce("marked", F.lit(False))).alias("known")).checkpoint()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -137,6 +137,15 @@ def test_contexts_find_numbers_written_in_groups(spark):
     assert (found[200], found[201], found[202]) == (["5550101234"], [], ["555 010 1234"])
 
 
+def test_found_identifiers_lead_to_further_contexts(spark):
+    """Invented numbers; no number with a plus sign ever follows "mobile:"."""
+    rows = [(i, f"text{i} phone: +1 555 010 {1000 + i} end", None, None) for i in range(60)]
+    rows += [(100 + i, f"phone: 555010200{i}", None, None) for i in range(8)] + [(200 + i, f"mobile: 555010200{i}", None, None) for i in range(8)]
+    rows += [(300, "mobile: 5550109999", None, None), (301, "code: 5550102000", None, None)]
+    found = {r.doc_id: [(s.kind, s.start) for s in r.found] for r in personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[300] == [("phone", 8)] and found[207] == [("phone", 8)] and found[301] == []
+
+
 def test_packing_keeps_every_token(docs, texts, tokenizer):
     rows = packing.pack_sequences(packing.token_pieces(docs, tokenizer, 256), 256).toPandas()
     plain_tokens, want = Tokenizer.from_file(tokenizer), {}

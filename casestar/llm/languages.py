@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15  # hashed three-byte sequences
 SAMPLE = 3000  # about so many texts of each language are learned from
 STEPS = 12
-LEAST_SHARE = 0.04
 PENALTY = 6.0  # log-likelihood that one more language must gain, times log(length)
 UNKNOWN = "und"
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
@@ -50,24 +49,22 @@ class LanguageModel:
     def infer(self, text: str | None) -> dict[str, float]:
         """The languages of ``text`` with their shares, largest first.
 
-        From all languages the one with the smallest share is dropped as long
-        as that raises the likelihood less a penalty for each language. No
-        text, or one without letters, has none.
+        From all languages, the smallest share first, each is dropped if that
+        raises the likelihood less a penalty for each language. No text, or one
+        without letters, has none.
         """
         if not self.names or not text or not has_letter(text):
             return {}
         found, count = sequence_counts(text)
         chance, chosen = self.chance[found], np.arange(len(self.names))
-        share, _ = self._fit(chance, count)
-        chosen = chosen[(share >= LEAST_SHARE) | (share == share.max())]
+        share, fit = self._fit(chance, count)
         price = PENALTY * np.log(count.sum() + 1)
-        share, fit = self._fit(chance[:, chosen], count)
-        while len(chosen) > 1:
-            fewer = np.delete(chosen, share.argmin())
-            other, less = self._fit(chance[:, fewer], count)
-            if fit - less > price:
-                break
-            chosen, share, fit = fewer, other, less
+        for language in np.argsort(share, kind="stable"):
+            fewer = chosen[chosen != language]
+            if len(fewer):
+                other, less = self._fit(chance[:, fewer], count)
+                if fit - less <= price:
+                    chosen, share, fit = fewer, other, less
         return {self.names[chosen[i]]: min(1.0, float(share[i])) for i in np.argsort(-share, kind="stable")}
 
 

@@ -236,6 +236,8 @@ def test_languages_of_mixed_texts(spark):
     got = {r.doc_id: r for r in languages.identify_languages(spark.createDataFrame(asked, "doc_id long, text string, score int"), model).collect()}
     assert [got[i].lang_pred for i in range(1, 6)] == ["aa", "bb", "und", "und", "und"]
     assert set(got[2].lang_shares) == {"aa", "bb"} and set(got[1].lang_shares) == {"aa"} and 0.5 < got[2].score < 0.9
+    long = model.infer(text("aa", 9700) + " " + text("bb", 200))
+    assert list(long) == ["aa", "bb"] and 0.01 < long["bb"] < 0.04 and set(model.infer(text("aa", 9700))) == {"aa"}
 
 
 def test_unlabelled_documents_with_letters_stay(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casestar.llm.embedding_links import linked_vectors
@@ -13,13 +13,21 @@ from casestar.llm.mixing import mix_sources
 from casestar.llm.near_duplicates import near_duplicate_groups
 from casestar.llm.packing import pack_sequences, token_pieces
 from casestar.llm.personal_data import KINDS, email_spans, find_personal_data
+from casestar.llm.quality_model import learn_quality, score_quality
+from casestar.llm.ranked_search import ranked_documents
 from casestar.llm.token_counts import recount_tokens
 from casestar.llm.tokens import tokenizer_file
+from casestar.llm.vector_codes import compress_vectors
 from casestar.llm.web_archives import read_archives, write_archives
 from casestar.session import ensure_checkpoint_dir, new_run_folder
 from casestar.sources.tables import read_table
 
 
+def held_out() -> Column:
+    """Whether a document is in the quarter that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents and mark one of each group as kept."""
     found = near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)
@@ -94,6 +102,30 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document; a quarter is never learned from."""
     docs = read_table(spark, folder, "documents")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    model = learn_languages(docs.where(~held_out))
-    return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+    model = learn_languages(docs.where(~held_out()))
+    return identify_languages(docs.select("doc_id", held_out().alias("held_out"), "text"), model).drop("text")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every vector to 16 codebook numbers and report what that loses.
+
+    ``label_error`` sums the errors of all vectors with the same label.
+    """
+    coded, books = compress_vectors(read_table(spark, folder, "embeddings"))
+    coded = coded.select("vec_id", "label", F.lower(F.hex("codes")).alias("code"), "error").checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books and books.digest()).cast("string").alias("codebooks_sha256"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of every document; a quarter is never learned from."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    scored = score_quality(docs, learn_quality(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def ranked_benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15  # hashed three-byte sequences
 SAMPLE = 3000  # about so many texts of each language are learned from
-STEPS = 12
+CONVERGED = 1e-5  # change of a share that ends the estimation
 PENALTY = 6.0  # log-likelihood that one more language must gain, times log(length)
 UNKNOWN = "und"
+NOISE_SHARE = 0.1  # of a text may be letters at random, and it is still in a language
+NOISE_MARGIN = 24.0  # log-likelihood by which noise must explain a text better, times log(length)
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
@@ -42,19 +44,22 @@ class LanguageModel:
         """Shares of the languages in ``chance`` and the log-likelihood."""
         share, total = np.full(chance.shape[1], 1 / chance.shape[1]), count.sum()
         if len(share) > 1:
-            for _ in range(STEPS):
-                share = share * ((count / (chance @ share)) @ chance) / total
+            change = 1.0
+            while change > CONVERGED:
+                new = share * ((count / (chance @ share)) @ chance) / total
+                share, change = new, np.abs(new - share).max()
         return share, float(count @ np.log(chance @ share))
 
-    def infer(self, text: str | None) -> dict[str, float]:
-        """The languages of ``text`` with their shares, largest first.
+    def infer(self, text: str | None) -> tuple[dict[str, float], bool]:
+        """The languages of ``text`` with their shares, largest first, and
+        whether letters drawn at random would explain it better than they do.
 
         From all languages, the smallest share first, each is dropped if that
         raises the likelihood less a penalty for each language. No text, or one
         without letters, has none.
         """
         if not self.names or not text or not has_letter(text):
-            return {}
+            return {}, False
         found, count = sequence_counts(text)
         chance, chosen = self.chance[found], np.arange(len(self.names))
         share, fit = self._fit(chance, count)
@@ -65,7 +70,11 @@ class LanguageModel:
                 other, less = self._fit(chance[:, fewer], count)
                 if fit - less <= price:
                     chosen, share, fit = fewer, other, less
-        return {self.names[chosen[i]]: min(1.0, float(share[i])) for i in np.argsort(-share, kind="stable")}
+        random = 27.0 ** -3  # three of 26 letters or a gap
+        gain = count @ np.log((1 - NOISE_SHARE) / random * (chance[:, chosen] @ share) + NOISE_SHARE)
+        # Texts in other letters than these 26 may well be in a language never seen.
+        noise = gain < -NOISE_MARGIN * np.log(count.sum() + 1) and len(text.encode("utf-8", "surrogatepass")) < 1.1 * len(text)
+        return {self.names[chosen[i]]: min(1.0, float(share[i])) for i in np.argsort(-share, kind="stable")}, bool(noise)
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
@@ -100,18 +109,22 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, its ``score``, and ``lang_shares``.
+    """``docs`` with ``lang_pred``, its ``score``, ``lang_shares`` and ``is_noise``.
 
     ``lang_pred`` is the language with the largest share and ``score`` that
-    share; texts that are NULL or have no letter get ``und`` and 0. Columns of
-    these names are replaced.
+    share; texts that are NULL or have no letter get ``und`` and 0. Encoded data
+    and the like, which letters at random explain better than any mixture of the
+    languages, is noise. Columns of these names are replaced.
     """
-    @F.pandas_udf("struct<lang_pred:string,score:double,lang_shares:map<string,double>>")
+    added = ("lang_pred", "score", "lang_shares", "is_noise")
+
+    @F.pandas_udf("struct<lang_pred:string,score:double,lang_shares:map<string,double>,is_noise:boolean>")
     def infer(texts):
         import pandas as pd
 
-        found = [model.infer(t) for t in texts]
-        return pd.DataFrame({"lang_pred": [next(iter(f), UNKNOWN) for f in found], "score": [next(iter(f.values()), 0.0) for f in found], "lang_shares": found})
+        found, noise = zip(*[model.infer(t) for t in texts]) if len(texts) else ((), ())
+        return pd.DataFrame({"lang_pred": [next(iter(f), UNKNOWN) for f in found], "score": [next(iter(f.values()), 0.0) for f in found],
+                             "lang_shares": found, "is_noise": noise})
 
-    kept = [docs[c] for c in docs.columns if c not in ("lang_pred", "score", "lang_shares")]
-    return docs.select(*kept, infer(docs["text"].cast("string")).alias("_found")).select(*[c for c in docs.columns if c not in ("lang_pred", "score", "lang_shares")], "_found.*")
+    kept = [docs[c] for c in docs.columns if c not in added]
+    return docs.select(*kept, infer(docs["text"].cast("string")).alias("_found")).select(*[c for c in docs.columns if c not in added], "_found.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -18,7 +19,7 @@ from casestar.session import ensure_checkpoint_dir
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 20_000  # pieces that one task packs at a time, on average
 FULL_ENOUGH = 0.98  # sequences filled less than this are opened again
-ROUNDS = 3
+GROUP_SEQUENCES = 1 << 22  # more than a group can have
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
@@ -93,6 +94,7 @@ def _packed(capacity: int):
         where = best_fit_decreasing(lengths, capacity)
         fill = np.bincount(where, weights=lengths)
         gap = len(fill) - least_bins(lengths, capacity)
+        rows["gap"] = gap
         order = np.argsort(where, kind="stable")
         before = np.cumsum(lengths[order]) - lengths[order]
         rows = rows.iloc[order]
@@ -107,29 +109,33 @@ def _packed(capacity: int):
 
 
 def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``, gapless in each sequence.
+    """``pieces`` with ``sequence_id``, ``offset`` and ``gap``.
+
+    Offsets are gapless in each sequence. ``gap`` says how many sequences the
+    piece's group has above its lower bound; 0 certifies that it cannot do with fewer.
 
     Pieces are dealt at random over groups of a bounded size and each group is
     packed best-fit decreasing. A lower bound from dual-feasible functions
     certifies the group's number of sequences. Groups above their bound hand
     over the pieces of all sequences that are not nearly full, the others those
-    of their emptiest one; these are dealt over fewer groups and packed again.
-    The last round packs what is left the same way. An empty table gives no rows.
+    of their emptiest one; these are dealt over fewer groups and packed again,
+    until one group holds all that is left or a round saves no sequence. An
+    empty table gives no rows; repeated rows are pieces of their own.
     """
     spark = pieces.sparkSession
     ensure_checkpoint_dir(spark)
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    schema = "doc_id long, piece long, start long, length long, ids_crc32 long, group long, sequence long, offset long, open boolean"
-    left, done = pieces.select(*columns).checkpoint(), None
-    for turn in range(ROUNDS):
-        count = left.count()
-        groups = -(-count // GROUP_PIECES)
-        last = groups <= 1 or turn == ROUNDS - 1
+    schema = "doc_id long, piece long, start long, length long, ids_crc32 long, group long, sequence long, offset long, open boolean, gap long"
+    left, done, first_group, opened = pieces.select(*columns).checkpoint(), None, 0, None
+    for turn in count():
+        groups = -(-left.count() // GROUP_PIECES)
         dealt = left.withColumn("group", F.pmod(F.xxhash64(F.lit(turn), "doc_id", "piece", "ids_crc32", F.rand(turn)), F.lit(max(groups, 1))))
         packed = dealt.groupBy("group").applyInPandas(_packed(capacity), schema).checkpoint()
+        used, still_open = packed.where("offset = 0").agg(F.count("*"), F.count_if("open")).first()
+        last = groups <= 1 or opened is not None and used >= opened
         kept = packed if last else packed.where("not open")
-        kept = kept.select(*columns, F.xxhash64(F.lit(turn), "group", "sequence").alias("sequence_id"), "offset")
+        kept = kept.select(*columns, ((F.col("group") + first_group) * GROUP_SEQUENCES + F.col("sequence")).alias("sequence_id"), "offset", "gap")
         done = kept if done is None else done.union(kept)
         if last:
             return done
-        left = packed.where("open").select(*columns)
+        left, opened, first_group = packed.where("open").select(*columns), still_open, first_group + groups

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casestar.llm.text import let
+from casestar.llm.text import SPACE_RUN, let
 from casestar.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -34,7 +34,6 @@ IDENTIFIER = (r"(?<![^\x20\x09-\x0D])(?:(?=(?:[().-]*+[0-9]){9})" + NUMBER
 CONTEXT_CHARS = 64
 BLOCK = 512  # matches whose places are summed up together
 SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
-ROUNDS = 3
 MIN_INSTANCES = 5  # different identifiers that a pattern must have been seen with
 CONFIDENCE = 0.8
 
@@ -106,43 +105,41 @@ def email_spans(text: Column) -> Column:
 
 
 def _context(before: Column) -> Column:
-    """The last word before a span, with letters lower-cased and digits as 0."""
-    word = F.regexp_extract(before, r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)
-    return F.regexp_replace(F.lower(word), "[0-9]", "0")
+    """The patterns of a span: the last word before it, and the last two, with
+    letters lower-cased and digits as 0."""
+    last = F.filter(F.split(F.regexp_replace(F.lower(before), "[0-9]", "0"), SPACE_RUN), lambda w: w != "")
+    return let(last, lambda w: F.filter(F.array(F.try_element_at(w, F.lit(-1)), F.when(F.size(w) > 1, F.array_join(F.slice(w, -2, 2), " "))), lambda p: p.isNotNull()))
 
 
 def _pattern_scores(links: DataFrame) -> DataFrame:
     """Patterns with their share of each kind, from ``pattern, instance, kind``.
 
-    Instances with a fixed form are certain of their kind. In each round a
-    pattern takes the mean certainty of its instances, and an instance without
-    a form takes that of its best pattern. Only patterns seen with
-    ``MIN_INSTANCES`` known instances are returned. Known are those with a form
-    and, from the next round on, those that a returned pattern of high
-    confidence has marked, so that they can lead to further patterns.
+    Instances with a fixed form are known to be of their kind. In each round a
+    pattern scores the share of its instances that are known to be of a kind.
+    One that has seen ``MIN_INSTANCES`` of them and scores ``CONFIDENCE`` makes
+    its other instances known as well, which can lead to further patterns. The
+    rounds end when nothing new becomes known.
     """
-    certain = [F.max((F.col("kind") == k).cast("double")).alias(k) for k in KINDS]
-    links = links.groupBy("pattern", "instance").agg(*[F.coalesce(c, F.lit(0.0)).alias(k) for c, k in zip(certain, KINDS)],
-                                                     F.max(F.col("kind").isNotNull()).alias("seed")).withColumn("known", F.col("seed")).checkpoint()
-    for turn in range(ROUNDS):
-        patterns = links.groupBy("pattern").agg(*[F.avg(k).alias(f"{k}_share") for k in KINDS], F.count_if("known").alias("known_instances"))
-        enough = F.col("known_instances") >= MIN_INSTANCES
-        if turn == ROUNDS - 1:
-            return patterns.where(enough)
-        marks = enough & (F.greatest(*[F.col(f"{k}_share") for k in KINDS]) >= CONFIDENCE)
-        best = links.where("not seed").join(patterns.withColumn("marks", marks), "pattern").groupBy("instance").agg(
-            *[F.max(f"{k}_share").alias(f"{k}_best") for k in KINDS], F.max("marks").alias("marked"))
-        links = links.join(best, "instance", "left").select(
-            "pattern", "instance", "seed", *[F.when(F.col("seed"), F.col(k)).otherwise(F.coalesce(f"{k}_best", F.lit(0.0))).alias(k) for k in KINDS],
-            (F.col("known") | F.coalesce("marked", F.lit(False))).alias("known")).checkpoint()
+    of_kind = [F.coalesce(F.max(F.col("kind") == k), F.lit(False)).alias(k) for k in KINDS]
+    links, before = links.groupBy("pattern", "instance").agg(*of_kind).checkpoint(), -1
+    while True:
+        known = links.agg(*[F.count_if(k) for k in KINDS]).first()
+        patterns = links.groupBy("pattern").agg(*[F.avg(F.col(k).cast("double")).alias(f"{k}_share") for k in KINDS], F.count_if(F.greatest(*KINDS)).alias("known")) \
+            .where(F.col("known") >= MIN_INSTANCES)
+        if sum(known) == before:
+            return patterns
+        before = sum(known)
+        marked = links.join(patterns, "pattern").groupBy("instance").agg(*[F.max(F.col(f"{k}_share") >= CONFIDENCE).alias(f"{k}_marked") for k in KINDS])
+        links = links.join(marked, "instance", "left").select(
+            "pattern", "instance", *[(F.col(k) | F.coalesce(f"{k}_marked", F.lit(False))).alias(k) for k in KINDS]).checkpoint()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, base, found`` for every row: spans ``start, rank, end, kind``.
 
     ``base`` has the fixed forms, ``found`` further identifiers. Spans of fixed
-    forms are the seeds: the words before them become patterns, which are
-    scored over the whole corpus together with all words and spaced numbers that
+    forms are the seeds: the one or two words before them become patterns,
+    which are scored over the whole corpus together with all words and spaced numbers that
     look like identifiers. Patterns whose instances are nearly all of one kind
     then mark these as that kind. Both are sorted by start, then kind as in
     ``KINDS``. NULL texts count as empty. Repeated rows are treated alike, and
@@ -156,14 +153,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     likely = F.when(text.rlike("[0-9@]"), F.filter(_spans(text, IDENTIFIER, None), lambda s: s["value"].rlike("@|(?:[^0-9]*+[0-9]){4}") & ~overlap(s))) \
         .otherwise(F.array().cast(SPANS))
     seen = F.transform(F.concat("forms", likely), lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(s["value"]).alias("instance"), _context(s["before"]).alias("pattern")))
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(s["value"]).alias("instance"), _context(s["before"]).alias("patterns")))
     read = read.select("row", "doc_id", seen.alias("seen")).checkpoint()
-    words = read.select("row", F.explode("seen").alias("s")).select("row", "s.*").where("pattern <> ''")
+    words = read.select("row", F.explode("seen").alias("s")).select("row", "s.*").withColumn("pattern", F.explode("patterns"))
     scores = _pattern_scores(words.select("pattern", "instance", "kind"))
     kind = F.coalesce(*[F.when(F.col(f"{k}_share") >= CONFIDENCE, F.lit(k)) for k in KINDS])
     trusted = scores.select("pattern", kind.alias("as_kind")).where("as_kind is not null")
-    found = words.where("kind is null").join(trusted, "pattern").groupBy("row").agg(
-        F.collect_list(F.struct(F.col("as_kind").alias("kind"), "start", "end")).alias("more"))
+    found = words.where("kind is null").join(trusted, "pattern").groupBy("row", "start", "end").agg(F.min("as_kind").alias("kind")) \
+        .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
 
     def ordered(spans: Column) -> Column:
         return F.sort_array(F.transform(spans, lambda s: F.struct(

@@ -63,8 +63,9 @@ class WordEncoder:
 
     def _ids(self, word: str) -> list[int]:
         body = word.rstrip(".,")
-        if self.letters and body.isalpha() and max(body) < "ƀ" and len(word) - len(body) < 2:
-            ids = self.letters.encode_single_piece(body.lower().encode() + self.END)
+        # In lower case, some letters become a letter and a mark, which are cut apart.
+        if self.letters and body.isalpha() and max(body) < "ƀ" and (lower := body.lower()).isalpha() and len(word) - len(body) < 2:
+            ids = self.letters.encode_single_piece(lower.encode() + self.END)
             return ids + self.letters.encode_single_piece(word[-1].encode() + self.END) if body != word else ids
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import sys
@@ -77,7 +78,7 @@ def test_lines_that_a_host_repeats_leave_documents_depleted(spark):
     page = "\n".join(own(0, k) for k in range(4))
     rows = [(i, page + f"\nword{i}", None, "host") for i in range(6)] + [(10 + i, own(i, 9), None, "host") for i in range(6)]
     rows += [(20, page + "\nword0", None, "other")]
-    kept = {r.doc_id: r.kept for r in line_quality.judge_documents(spark.createDataFrame(rows, SCHEMA), max_documents=3).collect()}
+    kept = {r.doc_id: r.kept for r in line_quality.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert sum(kept[i] for i in range(6)) == 1 and all(kept[i] for i in kept if i >= 10)
 
 
@@ -90,6 +91,24 @@ def test_lines_are_common_by_the_size_of_their_host(spark):
     assert len([i for i in kept if i < 100]) == 1 and len([i for i in kept if i >= 100]) == 100
 
 
+def test_the_share_of_a_host_decides_at_every_size(spark):
+    """A line in a twentieth of a host's documents is no boilerplate, in a fifth it is."""
+    own = lambda i: " ".join(f"w{i}x{j}" for j in range(12))
+    line = lambda name: " ".join(f"{name}{j}" for j in range(30))
+    for size in (100, 2000):
+        rows = [(i, own(i) + (f"\n{line('rare')}" if i % 20 == 1 else f"\n{line('menu')}" if i % 5 == 0 else ""), None, "host") for i in range(size)]
+        kept = {r.doc_id for r in line_quality.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect() if r.kept}
+        assert {i for i in range(size) if i % 5} <= kept and len([i for i in kept if i % 5 == 0]) == 1
+
+
+def test_kept_documents_lose_the_lines_of_their_host(spark):
+    own = lambda i: "\n".join(" ".join(f"w{i}x{j}y{k}" for j in range(12)) for k in range(3))
+    rows = [(i, f"Home  Menu\n{own(i)}\n", None, "host") for i in range(8)] + [(8, own(8), None, "host"), (9, "few words", None, "host"), (10, None, None, None)]
+    texts = [r.text for r in line_quality.clean_documents(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(t.replace("Home  Menu\n", "") for t in texts) == sorted([*(own(i) + "\n" for i in range(8)), own(8)])
+    assert sum(t.startswith("Home") for t in texts) == 1
+
+
 def test_one_of_the_copies_of_a_page_stays_on_its_host(spark):
     """An invented notice under many ids, also in repeated rows."""
     notice = "This page has moved and cannot be shown here any more, please go back\nAsk the desk if that does not help"
@@ -137,6 +156,21 @@ def test_contexts_find_numbers_written_in_groups(spark):
     assert (found[200], found[201], found[202]) == (["5550101234"], [], ["555 010 1234"])
 
 
+def test_identifiers_are_found_over_many_generations(spark):
+    """Invented numbers. Each context is only trusted once the one before has
+    shown what five of its numbers are."""
+    rows = [(i, f"word{i} phone: +1 555 010 {1000 + i}", None, None) for i in range(100)]
+    number = lambda step: [5550000000 + 100 * step + i for i in range(5)]
+    plain_numbers = [5559000000 + i for i in range(15)]
+    contexts = {"phone:": plain_numbers + number(0)}
+    for step, name in enumerate(["mobile:", "cell:", "home:", "work:", "desk:"]):
+        contexts[name] = plain_numbers + number(step) + number(step + 1)
+    told = [(name, n) for name, numbers in contexts.items() for n in numbers]
+    rows += [(1000 + i, f"text{i} {name} {n}", None, None) for i, (name, n) in enumerate(told)]
+    found = {r.doc_id: len(r.found) for r in personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[1000 + i] == 1 for i in range(len(told)))
+
+
 def test_found_identifiers_lead_to_further_contexts(spark):
     """Invented numbers; no number with a plus sign ever follows "mobile:"."""
     rows = [(i, f"text{i} phone: +1 555 010 {1000 + i} end", None, None) for i in range(60)]
@@ -159,6 +193,26 @@ def test_packing_keeps_every_token(docs, texts, tokenizer):
     assert rows.sequence_id.nunique() <= 1.02 * packing.least_bins(rows.length.to_numpy(), 256) + 1
 
 
+def test_words_beyond_ascii_have_the_ids_of_the_tokenizer(tokenizer):
+    encode, whole = tokens.word_encoder(tokenizer).encode, Tokenizer.from_file(tokenizer)
+    rnd = random.Random(11)
+    letters = [chr(c) for c in range(0xC0, 0x250)]
+    texts = ["İstanbul", "Iİi. ŉa"] + [f"ab{c}d {c} {c}{c}." for c in letters]
+    texts += ["".join(chr(rnd.choice([rnd.randrange(0x20, 0x250), rnd.randrange(0x250, 0xD800), rnd.randrange(0xE000, 0x1FFFF)])) for _ in range(8)) for _ in range(3000)]
+    for text in texts:
+        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_packing_goes_on_while_it_saves_sequences(spark, monkeypatch):
+    """Groups so small that pieces find a place only after many exchanges."""
+    turns, count = [], packing.count
+    monkeypatch.setattr(packing, "GROUP_PIECES", 10)
+    monkeypatch.setattr(packing, "count", lambda: (turns.append(i) or i for i in count()))
+    pieces = spark.createDataFrame([(i, 0, 0, random.Random(i).randint(20, 70), i) for i in range(2000)], "doc_id long, piece long, start long, length long, ids_crc32 long")
+    rows = packing.pack_sequences(pieces, 100).toPandas()
+    assert sorted(rows.doc_id) == list(range(2000)) and rows.groupby("sequence_id").length.sum().max() <= 100 and len(turns) > 3
+
+
 def test_groups_above_their_bound_exchange_pieces(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_PIECES", 40)
     rnd = random.Random(2)
@@ -236,9 +290,32 @@ def test_languages_of_mixed_texts(spark):
     got = {r.doc_id: r for r in languages.identify_languages(spark.createDataFrame(asked, "doc_id long, text string, score int"), model).collect()}
     assert [got[i].lang_pred for i in range(1, 6)] == ["aa", "bb", "und", "und", "und"]
     assert set(got[2].lang_shares) == {"aa", "bb"} and set(got[1].lang_shares) == {"aa"} and 0.5 < got[2].score < 0.9
-    long = model.infer(text("aa", 9700) + " " + text("bb", 200))
-    assert list(long) == ["aa", "bb"] and 0.01 < long["bb"] < 0.04 and set(model.infer(text("aa", 9700))) == {"aa"}
-
+    long, _ = model.infer(text("aa", 9700) + " " + text("bb", 200))
+    assert list(long) == ["aa", "bb"] and 0.01 < long["bb"] < 0.04 and set(model.infer(text("aa", 9700))[0]) == {"aa"}
+
+
+def test_shares_are_those_of_a_long_estimation():
+    """Two languages so alike that their shares settle slowly."""
+    rnd = np.random.default_rng(3)
+    counts = rnd.integers(1, 1000, (1, languages.BUCKETS)).repeat(2, axis=0)
+    counts[1, ::10] += 300
+    model = languages.LanguageModel(["aa", "bb"], counts)
+    count = (counts[0] * 0.8 + counts[1] * 0.2).round()
+    share, _ = model._fit(model.chance, count)
+    steps = np.full(2, 0.5)
+    for _ in range(20_000):
+        steps = steps * ((count / (model.chance @ steps)) @ model.chance) / count.sum()
+    assert abs(share - steps).max() < 0.01
+
+
+def test_encoded_data_is_noise_and_foreign_words_are_not(spark):
+    rnd = random.Random(8)
+    sound = ["bado kilu mara tesi", "schorf wringt kneps plotz"]
+    text = lambda i: " ".join(rnd.choice(sound[i].split()) for _ in range(60))
+    rows = [(i, text(i % 2), "ab"[i % 2], "s") for i in range(60)]
+    rows += [(100, base64.b64encode(rnd.randbytes(600)).decode(), None, "s"), (101, "доброе утро " * 20, None, "s"), (102, "xqz", None, "s")]
+    kept = {r.doc_id for r in corpus_pipeline.in_known_language(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+    assert kept == {*range(60), 101, 102}
 
 def test_unlabelled_documents_with_letters_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None, "s"), (2, "12 !", None, "s"), (3, None, None, "s"), (4, "7 \u4e2d", None, "s"), (5, "", None, "s")], SCHEMA)

@@ -22,14 +22,17 @@ SEQUENCE_TOKENS = 4096
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with text in a language; those without any letter go.
+    """Documents with text in a language.
 
-    Where no document has a label to learn languages from, letters alone decide.
+    Those without any letter go, and those that letters at random explain better
+    than any mixture of the known languages, such as encoded data. Where no
+    document has a label to learn languages from, letters alone decide. NULL
+    texts go; repeated rows are treated alike; an empty table stays empty.
     """
     model = learn_languages(docs)
     if not model.names:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return identify_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & ~F.col("is_noise")).select(*docs.columns)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -99,14 +99,15 @@ def check_single_source_row(target: DataFrame, source: DataFrame, *, key: str,
 
 
 def apply_changes(stored: DataFrame, updates: DataFrame, inserts: DataFrame, *, key: str, version: str,
-                  update_columns: Sequence[str], run_ts: datetime,
-                  created: str = "created_ts", modified: str = "modified_ts") -> DataFrame:
+                  update_columns: Sequence[str], run_ts: datetime, created: str = "created_ts", modified: str = "modified_ts",
+                  small: bool | None = None) -> DataFrame:
     """``stored`` with newer versions taken from ``updates``, followed by ``inserts``.
 
     ``updates`` has one row at most for each key; a NULL key matches stored NULL
     keys. Stored rows meet a small set of updates where they lie, without a
-    shuffle. NULL keys have a join of their own, so that they never pile up in
-    one task of a shuffled one.
+    shuffle; ``small`` says whether the updates are such a set, where that is
+    known. NULL keys have a join of their own, so that they never pile up in one
+    task of a shuffled one.
     """
     run = ts_literal(run_ts)
     taken = [c for c in stored.columns if c in update_columns and c != modified]
@@ -119,7 +120,8 @@ def apply_changes(stored: DataFrame, updates: DataFrame, inserts: DataFrame, *,
             F.when(newer, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in stored.columns])
 
     keyed, unkeyed = stored.filter(F.col(key).isNotNull()), stored.filter(F.col(key).isNull())
-    new_keyed, new_unkeyed = broadcast_if_small(new.filter("_key is not null")), F.broadcast(new.filter("_key is null"))
+    new_keyed, new_unkeyed = new.filter("_key is not null"), F.broadcast(new.filter("_key is null"))
+    new_keyed = broadcast_if_small(new_keyed) if small is None else F.broadcast(new_keyed) if small else new_keyed
     return updated(keyed, new_keyed, keyed[key] == new_keyed["_key"]) \
         .unionByName(updated(unkeyed, new_unkeyed, unkeyed[key].eqNullSafe(new_unkeyed["_key"]))) \
         .unionByName(inserts.withColumns({created: run, modified: run}).select(*stored.columns))

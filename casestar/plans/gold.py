@@ -31,6 +31,7 @@ from casestar.operators.facts import build_fact
 from casestar.operators.latest import latest_per_key
 from casestar.operators.sizing import broadcast_if_small
 from casestar.operators.star import sort_rows, top_k
+from casestar.plans.shared import store_report
 from casestar.session import new_run_folder
 from casestar.sources.compaction import DEFAULT_TARGET_BYTES, compact_flat, compact_partitioned
 from casestar.sources.flat import FlatTable
@@ -177,29 +178,40 @@ def first_members(dim_df: DataFrame, key: str, k: int = 20) -> DataFrame:
 
 
 def run_gold(gold: GoldTables, current: DataFrame, run_ts: datetime, compact: bool = True,
-             target_bytes: int = DEFAULT_TARGET_BYTES) -> GoldRun:
+             target_bytes: int = DEFAULT_TARGET_BYTES, changes: DataFrame | None = None, label: str | None = None,
+             report: bool = True) -> GoldRun:
     """One gold run over the current-state rows, in order: replace the calendar,
     extend the four dimensions, build facts of new and newer cases against the
-    stored dimensions and calendar, merge them into the fact table by version, compact, report."""
+    stored dimensions and calendar, merge them into the fact table by version, compact, report.
+
+    ``changes`` has all rows of ``current`` that were written since the gold
+    tables last followed it. New members and facts then come from these alone;
+    without it, all cases are compared with the fact table. ``label`` names the
+    run in the fact table's commit notes. With ``report``, both review reports
+    are computed and kept under ``reports`` beside the tables.
+    """
     gold.ensure()
     refresh_calendar(gold, current)
-    added = extend_stored_dimensions(gold, current)
+    added = extend_stored_dimensions(gold, current if changes is None else changes)
     dims = {name: t.read() for name, t in gold.dims.items()}
     gold.fact.finish_pending()
-    facts = build_fact(changed_cases(current, gold.fact.read()), dims, gold.calendar.read(), run_ts)
+    if changes is None:
+        due = changed_cases(current, gold.fact.read())
+    else:  # rows without an id match no fact and are inserted in every run
+        due = changes.filter(F.col(KEY).isNotNull()).unionByName(current.filter(F.col(KEY).isNull()))
+    facts = build_fact(due, dims, gold.calendar.read(), run_ts)
     outcome = merge_into_table(gold.fact, facts, key="case_id", version="source_modified_ts",
-                               update_columns=FACT_UPDATE_COLUMNS, run_ts=run_ts, label=f"gold {run_ts.isoformat()}")
+                               update_columns=FACT_UPDATE_COLUMNS, run_ts=run_ts, label=label or f"gold {run_ts.isoformat()}")
     if compact:
         compact_flat(gold.calendar, target_bytes)
         for t in gold.dims.values():
             compact_flat(t, target_bytes)
         compact_partitioned(gold.fact, target_bytes)
-    return GoldRun(
-        new_members=added,
-        fact_merge=outcome,
-        first_demographic_members=first_members(gold.dims[DEMOGRAPHIC.name].read(), DEMOGRAPHIC.key),
-        charge_month_fact_counts=charge_month_counts(gold.fact.read()),
-    )
+    members, counts = first_members(gold.dims[DEMOGRAPHIC.name].read(), DEMOGRAPHIC.key), charge_month_counts(gold.fact.read())
+    if report:
+        members = store_report(members, f"{gold.root}/reports", "first_demographic_members", run_ts)
+        counts = store_report(counts, f"{gold.root}/reports", "charge_month_fact_counts", run_ts)
+    return GoldRun(new_members=added, fact_merge=outcome, first_demographic_members=members, charge_month_fact_counts=counts)
 
 
 # -- jobs ------------------------------------------------------------------
@@ -265,14 +277,16 @@ def repair_fact_keys(spark: SparkSession, sf_dir: str, run_ts: datetime = DEFAUL
     return gold.fact.read()
 
 
-def initial_gold_build(spark: SparkSession, sf_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """First gold run: create the gold tables and namespace, build calendar, the
-    four dimensions from empty and the fact table; returns the facts."""
+def initial_gold_build(spark: SparkSession, sf_dir: str, run_ts: datetime = DEFAULT_RUN_TS, namespace: str | None = None) -> DataFrame:
+    """First gold run: create the gold tables and namespace, by default one of this
+    run's own, build calendar, the four dimensions from empty and the fact table;
+    returns the facts."""
     from casestar.sources.catalog import register_table
 
-    gold = GoldTables(spark, f"{new_run_folder(spark, 'initial_gold_build')}/gold")
+    folder = new_run_folder(spark, "initial_gold_build")
+    gold = GoldTables(spark, f"{folder}/gold")
     run_gold(gold, read_current(spark, sf_dir), run_ts)
-    register_table(spark, "gold", "fact_case", gold.fact)
+    register_table(spark, namespace or f"gold_{folder.rsplit('-', 1)[1]}", "fact_case", gold.fact)
     return gold.fact.read()
 
 

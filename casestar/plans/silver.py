@@ -256,14 +256,16 @@ def initial_rows(feed: DataFrame, batch: int, run_ts: datetime) -> DataFrame:
 
 
 def initial_load_cases(spark: SparkSession, sf_dir: str, batch: int = 1,
-                       run_ts: datetime = INITIAL_RUN_TS) -> DataFrame:
-    """First silver run: create the current-state table from one delivery."""
+                       run_ts: datetime = INITIAL_RUN_TS, namespace: str | None = None) -> DataFrame:
+    """First silver run: create the current-state table from one delivery, and its
+    entry ``case_current`` in ``namespace``, by default one of this run's own."""
     from casestar.sources.catalog import register_table
 
-    table = current_table(spark, f"{new_run_folder(spark, 'initial_load_cases')}/silver/case_current")
+    folder = new_run_folder(spark, "initial_load_cases")
+    table = current_table(spark, f"{folder}/silver/case_current")
     if not table.exists() or not table.partitions():
         table.create(initial_rows(read_feed(spark, sf_dir), batch, run_ts))
-    register_table(spark, "silver", "case_current", table)
+    register_table(spark, namespace or f"silver_{folder.rsplit('-', 1)[1]}", "case_current", table)
     return table.read()
 
 

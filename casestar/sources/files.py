@@ -14,7 +14,11 @@ class FileSystem:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(path).getFileSystem(conf)
-        self._jvm = jvm
+        self._jvm, self._spark = jvm, spark
+
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and host, for comparing places."""
+        return str(self._fs.makeQualified(self._Path(path)).toString()).rstrip("/")
 
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
@@ -37,6 +41,28 @@ class FileSystem:
         if not self._fs.rename(self._Path(src), self._Path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
+    def _joining(self):
+        """The file system without local checksums, which rule out joining."""
+        return self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
+
+    def can_join(self) -> bool:
+        return bool(self._joining().hasPathCapability(self._Path("/"), "fs.capability.paths.concat"))
+
+    def join(self, parts: list[str], dst: str) -> None:
+        """Make ``parts``, in order, the one new file ``dst``. A distributed file
+        system links their blocks and copies nothing."""
+        first, *rest = [self._Path(p) for p in parts]
+        self._fs.mkdirs(self._Path(dst).getParent())
+        local = self._fs.getScheme() == "file"  # writes a new file, others extend the first
+        sources = [first, *rest] if local else rest
+        array = self._spark.sparkContext._gateway.new_array(self._Path, len(sources))
+        for i, path in enumerate(sources):
+            array[i] = path
+        if sources:
+            self._joining().concat(self._Path(dst) if local else first, array)
+        if not local:
+            self.rename(parts[0], dst)
+
     def list_dirs(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self._fs.exists(p):

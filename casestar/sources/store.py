@@ -16,7 +16,9 @@ Every step of the swap can be repeated, so a run that stopped part-way is
 finished by :meth:`PartitionedTable.finish_pending` on the next start. Spark
 ignores folders starting with ``_`` when it reads the table, and untouched
 partitions keep their files. The swap of one partition is two renames; a
-reader that lists the table between them misses that partition.
+reader that lists the folder between them misses that partition. Readers of a
+table in the catalog do not: the partition's entry points to a folder with all
+of its rows at every step, the new ones or, for a moment, the old ones.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casestar.operators.sizing import planned_bytes
 from casestar.sources.files import FileSystem
 
+SMALL_WRITE = 64 * 1024 * 1024  # bytes that one task can write whole, should a single partition have them all
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PartitionValues = tuple
 
@@ -74,6 +78,7 @@ class PartitionedTable:
         self.schema = schema
         self.partition_by = list(partition_by)
         self.fs = FileSystem(spark, self.path)
+        self.name: str | None = None  # of its entry in the catalog, if it has one
 
     # -- reading ---------------------------------------------------------
     def exists(self) -> bool:
@@ -103,6 +108,10 @@ class PartitionedTable:
         walk(self.path, 0, ())
         return out
 
+    def _stored_bytes(self, partitions: Sequence[PartitionValues]) -> int:
+        """Bytes of the data files in ``partitions``."""
+        return sum(size for p in partitions for _, size in self.fs.list_files(f"{self.path}/{partition_path(self.partition_by, p)}"))
+
     def _parse(self, depth: int, raw: str):
         if raw == NULL_PARTITION:
             return None
@@ -112,11 +121,15 @@ class PartitionedTable:
         return raw
 
     # -- writing ---------------------------------------------------------
-    def _write(self, df: DataFrame, path: str, mode: str = "overwrite", presorted: bool = False) -> None:
+    def _write(self, df: DataFrame, path: str, mode: str = "overwrite", presorted: bool = False,
+               bytes_known: int | None = None) -> None:
         # Rebalance keeps each partition's rows together in few tasks while
         # adaptive execution splits a partition that holds a large share.
+        # Few rows in many partitions are many small files, which tasks share.
         rows = df.select(*self.schema.fieldNames())
-        if not presorted:
+        if not presorted and bytes_known is not None and bytes_known <= SMALL_WRITE:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        elif not presorted:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.mode(mode).partitionBy(*self.partition_by).parquet(path)
 
@@ -130,7 +143,7 @@ class PartitionedTable:
             raise FileExistsError(f"{self.path} already holds a table")
         parent, name = self.path.rsplit("/", 1)
         staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
-        self._write(df, staging)
+        self._write(df, staging, bytes_known=planned_bytes(df))
         if self.fs.exists(self.path):
             self.fs.delete_empty(self.path)
         self.fs.rename(staging, self.path)
@@ -144,16 +157,18 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame, affected: Sequence[PartitionValues], label: str = "",
                            on_swapped: Callable[[PartitionValues], None] | None = None,
-                           presorted: bool = False) -> list[PartitionValues]:
+                           presorted: bool = False, new_bytes: int = 0) -> list[PartitionValues]:
         """Make ``rows`` the whole content of the ``affected`` partitions.
 
+        ``new_bytes`` is about what they take beyond the partitions' present files.
+
         ``rows`` must hold only rows of those partitions; an affected partition
         without rows is removed. Returns the partitions left empty.
         """
         run = uuid.uuid4().hex[:12]
         staging = f"{self.path}/_staging/{run}"
         affected = list(dict.fromkeys(tuple(a) for a in affected))
-        self._write(rows, staging, presorted=presorted)
+        self._write(rows, staging, presorted=presorted, bytes_known=self._stored_bytes(affected) + new_bytes)
         staged = {p for p in PartitionedTable(self.spark, staging, self.schema, self.partition_by).partitions()}
         manifest = {
             "run": run,
@@ -175,10 +190,16 @@ class PartitionedTable:
             if entry["staged"]:
                 if self.fs.exists(staged):
                     if self.fs.exists(target):
+                        self._point(values, staged)
                         self.fs.rename(target, trash)
+                    if self.fs.exists(trash):
+                        self._point(values, trash)
                     self.fs.rename(staged, target)
-            elif self.fs.exists(target):
-                self.fs.rename(target, trash)
+                self._point(values, target)
+            else:
+                self._point(values, None)
+                if self.fs.exists(target):
+                    self.fs.rename(target, trash)
             if on_swapped is not None:
                 on_swapped(values)
         self._prune_empty_parents()
@@ -188,6 +209,17 @@ class PartitionedTable:
                 self.fs.delete(folder)
         self.fs.delete(f"{self.path}/_pending/{run}.json")
 
+    def _point(self, values: PartitionValues, folder: str | None) -> None:
+        """Let the catalog's entry of a partition name ``folder``, or drop it."""
+        if self.name is None:
+            return
+        which = "PARTITION (" + ", ".join(f"`{n}` = {'null' if v is None else _sql_literal(v)}" for n, v in zip(self.partition_by, values)) + ")"
+        if folder is None:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {which}")
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {which} LOCATION '{folder}'")
+            self.spark.sql(f"ALTER TABLE {self.name} {which} SET LOCATION '{folder}'")
+
     def _prune_empty_parents(self) -> None:
         """Remove partition folders of the outer columns that lost every child."""
         if len(self.partition_by) < 2:

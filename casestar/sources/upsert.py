@@ -17,21 +17,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casestar.functions import ts_literal
 from casestar.operators.latest import latest_per_key
 from casestar.operators.merge import INSERT, UPDATE, apply_changes, merge_pairs
-from casestar.operators.sizing import broadcast_if_small
+from casestar.operators.sizing import BROADCAST_BYTES, broadcast_if_small, row_bytes
 from casestar.session import ensure_checkpoint_dir
 from casestar.sources.store import PartitionedTable, PartitionValues, partition_filter
 
 
 @dataclass
 class MergeOutcome:
-    """What one merge did."""
+    """What one merge did; ``run_ts`` is the modified time of all it wrote."""
 
+    run_ts: datetime
     decisions: dict[str, int] = field(default_factory=dict)
     affected: list[PartitionValues] = field(default_factory=list)
     emptied: list[PartitionValues] = field(default_factory=list)
 
+    def written_rows(self, table: PartitionedTable, modified: str = "modified_ts") -> DataFrame:
+        """The rows that this merge inserted or updated, read from the partitions
+        it changed. Rows that carried its run time before are among them."""
+        return table.read().filter(partition_filter(table.partition_by, self.affected)).filter(F.col(modified) == ts_literal(self.run_ts))
+
     @property
     def inserted(self) -> int:
         return self.decisions.get(INSERT, 0)
@@ -79,12 +86,16 @@ def merge_into_table(table: PartitionedTable, source: DataFrame, *, key: str, ve
     places = F.when(F.col("_decision") == UPDATE, F.array(new, old)).otherwise(F.array(new))
     decisions: dict[str, int] = {}
     affected: dict[PartitionValues, None] = {}
-    for r in pairs.select("_decision", F.posexplode(places).alias("i", "place")).groupBy("_decision", "i", "place").count().collect():
+    update_bytes = new_bytes = 0
+    sized = pairs.select("_decision", row_bytes(pairs).alias("bytes"), F.posexplode(places).alias("i", "place"))
+    for r in sized.groupBy("_decision", "i", "place").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes")).collect():
         if r["i"] == 0:
-            decisions[r["_decision"]] = decisions.get(r["_decision"], 0) + r["count"]
+            decisions[r["_decision"]] = decisions.get(r["_decision"], 0) + r["rows"]
+            update_bytes += r["bytes"] if r["_decision"] == UPDATE else 0
+            new_bytes += r["bytes"] if r["_decision"] in (INSERT, UPDATE) else 0
         if r["_decision"] in (INSERT, UPDATE):
             affected[tuple(r["place"])] = None
-    outcome = MergeOutcome(decisions=decisions, affected=list(affected))
+    outcome = MergeOutcome(run_ts=run_ts, decisions=decisions, affected=list(affected))
     if not affected:
         table.record_commit(label)
         return outcome
@@ -94,6 +105,6 @@ def merge_into_table(table: PartitionedTable, source: DataFrame, *, key: str, ve
     ties = [c for c in source.columns if c not in (key, version)]
     updates = latest_per_key(changed.filter(F.col("_decision") == UPDATE), [key], version, ties)
     rows = apply_changes(target.filter(partition_filter(pcols, outcome.affected)), updates, changed.filter(F.col("_decision") == INSERT),
-                         key=key, version=version, update_columns=update_columns, run_ts=run_ts)
-    outcome.emptied = table.replace_partitions(rows, outcome.affected, label=label, on_swapped=on_swapped)
+                         key=key, version=version, update_columns=update_columns, run_ts=run_ts, small=update_bytes <= BROADCAST_BYTES)
+    outcome.emptied = table.replace_partitions(rows, outcome.affected, label=label, on_swapped=on_swapped, new_bytes=new_bytes)
     return outcome

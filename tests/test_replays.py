@@ -50,6 +50,11 @@ def test_statistics_laws(spark):
     assert stats[-1]["rows_after"] == want
 
 
+def test_statistics_count_each_case_once_where_stored_cases_repeat(spark):
+    for r in replay.replay_load_statistics(spark, data_dir("odd"), 2).collect():
+        assert r["inserted"] + r["updated"] + r["skipped_null_version"] + r["skipped_not_newer"] == r["batch_cases"]
+
+
 def _members_sql(con) -> None:
     for name, sql in [("offence_members", gold_sql.EXTENDED_OFFENCE_MEMBERS),
                       ("outcome_members", gold_sql.EXTENDED_OUTCOME_MEMBERS),

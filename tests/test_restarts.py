@@ -7,11 +7,14 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from casestar.functions import trim_spaces
-from casestar.model import DEFAULT_RUN_TS, OFFENCE
+from casestar.model import DEFAULT_RUN_TS, OFFENCE, batch_run_ts
 from casestar.operators.merge import MergeConflictError
-from casestar.plans import feed_reports, replay, silver, warehouse
+from casestar.operators.sizing import fits_broadcast
+from casestar.plans import feed_reports, gold, replay, silver, warehouse
 from casestar.plans.gold import GoldTables, run_gold
+from casestar.sources import csv_files
 from casestar.sources.catalog import register_table
+from casestar.sources.compaction import compact_partitioned
 from casestar.sources.csv_files import land_files, scan_landed
 from casestar.sources.files import FileSystem
 from casestar.sources.tables import read_current, read_feed, read_table
@@ -155,3 +158,100 @@ def test_sketch_counts_small_and_large_groups(spark, scratch):
     rows.write.parquet(f"{scratch}/case_feed.parquet")
     got = {r.folder: r.approx_cases for r in feed_reports.approx_distinct_cases_by_folder(spark, scratch).collect()}
     assert got["one"] == 1 and got["small"] == 19 and got["none"] == 0 and abs(got["big"] - 20_000) < 400
+
+
+def test_another_external_table_keeps_its_name(spark, scratch):
+    rows = read_current(spark, data_dir("sf0.001"))
+    first, second = (silver.current_table(spark, f"{scratch}/{name}") for name in "ab")
+    first.create(rows)
+    second.create(rows.limit(5))
+    register_table(spark, "kept_outside", "cases", first)
+    with pytest.raises(ValueError):
+        register_table(spark, "kept_outside", "cases", second)
+    register_table(spark, "kept_outside", "cases", first)
+    assert spark.table("kept_outside.cases").count() == rows.count()
+
+
+def test_readers_by_name_see_every_row_at_each_step_of_a_compaction(spark, scratch, monkeypatch):
+    rows = read_current(spark, data_dir("sf0.001")).where("charge_year >= 2024 or charge_year is null")
+    table = silver.current_table(spark, f"{scratch}/t")
+    rows.repartition(3).write.partitionBy(*table.partition_by).parquet(table.path)
+    register_table(spark, "read_meanwhile", "cases", table)
+    whole = lambda: spark.table("read_meanwhile.cases").selectExpr("count(*)", "sum(cast(xxhash64(*) as decimal(38, 0)))").first()
+    before, seen, rename = whole(), [], FileSystem.rename
+
+    def watched(self, src, dst):
+        rename(self, src, dst)
+        seen.append(whole())
+    monkeypatch.setattr(FileSystem, "rename", watched)
+    files = compact_partitioned(table).agg({"file_count": "max"}).first()[0]
+    assert files == 1 and len(seen) > 20 and set(seen) == {before} and whole() == before
+
+
+def test_a_merge_keeps_the_catalog_in_step(spark, scratch):
+    folder = data_dir("sf0.001")
+    table = silver.current_table(spark, f"{scratch}/t")
+    table.create(read_current(spark, folder))
+    register_table(spark, "merged_into", "cases", table)
+    outcome = silver.apply_batch(table, read_feed(spark, folder), 1, DEFAULT_RUN_TS)
+    assert outcome.emptied
+    named = spark.table("merged_into.cases").select(*table.schema.fieldNames())
+    assert named.exceptAll(table.read()).isEmpty() and named.count() == table.read().count()
+
+
+def test_reports_can_be_read_after_the_run(spark, scratch):
+    folder = data_dir("sf0.001")
+    run = warehouse.run_warehouse(spark, folder, f"{scratch}/raw", f"{scratch}/w")
+    for place, report in [("silver/reports/region_month_case_counts", run.silver.region_month_counts),
+                          ("gold/reports/first_demographic_members", run.gold.first_demographic_members),
+                          ("gold/reports/charge_month_fact_counts", run.gold.charge_month_fact_counts)]:
+        stored = spark.read.parquet(f"{scratch}/w/{place}/run=2025-03-01T02-00-00")
+        assert stored.count() == report.count() > 0
+    assert spark.read.parquet(f"{scratch}/w/gold/reports/charge_month_fact_counts").agg({"fact_count": "sum"}).first()[0] == run.fact.count()
+
+
+def test_gold_takes_only_what_a_delivery_changed(spark, scratch, monkeypatch):
+    """The facts are those of a run that compares all cases, also after a stop."""
+    folder = data_dir("sf0.001")
+    given, compared = [], gold.changed_cases
+    monkeypatch.setattr(gold, "changed_cases", lambda *a: given.append("all") or compared(*a))
+    run = lambda place, batch: warehouse.run_warehouse(spark, folder, f"{scratch}/{place}/raw", f"{scratch}/{place}", batch, batch_run_ts(batch), from_empty=True).fact
+    for batch in (1, 2, 3):
+        fast = run("fast", batch)
+    assert given == ["all"]
+    monkeypatch.setattr(warehouse, "run_gold", lambda *a, **k: run_gold(*a, **k | {"changes": None}))
+    for batch in (1, 2, 3):
+        slow = run("slow", batch)
+    assert fast.exceptAll(slow).isEmpty() and fast.count() == slow.count()
+
+
+def test_a_region_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    rows = read_feed(spark, data_dir("sf0.001"))
+    regions = sorted(r.folder for r in rows.select("folder").distinct().collect())
+    land_files(rows, regions, f"{scratch}/one")
+    monkeypatch.setattr(csv_files, "LINES_PER_TASK", 50)
+    land_files(rows, regions, f"{scratch}/several")
+    lines = lambda place, region: open(f"{scratch}/{place}/{region}/{region}.csv", encoding="utf-8", newline="").read()
+    for region in regions:
+        assert sorted(lines("one", region).split("\n")) == sorted(lines("several", region).split("\n"))
+        assert lines("several", region).startswith("case_id,region,")
+
+
+def test_files_without_line_breaks_are_read_in_splits(spark, scratch):
+    """Texts made up here; one region has a field of two lines."""
+    schema = "case_id string, region string, offence_type string, age_group string, gender string, ethnicity string, charge_date string, resolution_date string, outcome string, source_modified_ts string, folder string, file_name string, line_no long"
+    row = lambda i, text, folder: (f"C{i}", "r", text, *[None] * 7, folder, "f", i)
+    rows = [row(i, 'says "no", twice', "plain") for i in range(3000)] + [row(1, "two\nlines", "broken")]
+    land_files(spark.createDataFrame(rows, schema), ["plain", "broken"], scratch)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        scanned = scan_landed(spark, scratch)
+        assert scanned.rdd.getNumPartitions() > 5
+        assert sorted((r.case_id, r.offence_type) for r in scanned.collect()) == sorted((r[0], r[2]) for r in rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark):
+    wide = spark.range(40).selectExpr("id", "repeat('x', 100000) as text").checkpoint()
+    assert not fits_broadcast(wide, 1_000_000) and fits_broadcast(wide.select("id"), 1_000_000)

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +15,9 @@ from casestar.session import ensure_checkpoint_dir
 
 CYCLE = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
-MAX_STEPS = 60
-CLOSE = 1e-12
+BANDS = 12  # of document length; each reaches to four times the words of the one before
+BAND_PRICE = 0.02  # how soon a band's share gives way to the sources' targets
+CLOSE = 1e-5  # part of all words by which shares may be off
 STARTS = 32  # starting points tried for a source's running total
 
 
@@ -47,67 +53,118 @@ def source_targets(sizes: DataFrame, cycle: tuple[float, ...] = CYCLE, most: flo
         "source", "source_size", F.least(F.col("limit"), F.coalesce(F.col("first") * F.col("weight"), F.col("limit"))).cast("double").alias("target"))
 
 
-def balance(cells: DataFrame) -> DataFrame:
-    """``cells`` (``source_size``, ``target``) with the rate that meets each target.
+def _source_tilts(sizes: np.ndarray, target: np.ndarray, tilt: np.ndarray, most: float) -> np.ndarray:
+    """For each source the tilt that meets its target, given those of the bands.
 
-    Entropy balancing takes, of all rates whose token sums meet the targets,
-    those nearest to taking every token once. They are ``exp(tilt)``, and the
-    tilts minimise the convex dual ``sum(size * exp(tilt) - target * tilt)``.
-    Newton steps run on all constraints at once, since each source's tilt has
-    a constraint of its own. Sources without words or target get rate 0.
+    ``sizes`` has a row for each source. Taken words grow with the tilt, so it is
+    found by halving an interval.
+    """
+    low, high = np.full(len(sizes), -80.0), np.full(len(sizes), 80.0)
+    for _ in range(80):
+        middle = (low + high) / 2
+        enough = (sizes * np.minimum(most, np.exp(middle[:, None] + tilt))).sum(axis=1) >= target
+        low, high = np.where(enough, low, middle), np.where(enough, middle, high)
+    return high
+
+
+def balance(sources: DataFrame, most: float = MAX_REPEATS) -> np.ndarray:
+    """The tilts of the length bands, by Newton steps on the dual problem.
+
+    ``sources`` has ``sizes``, its words in each of the ``BANDS``, and ``target``.
+    Entropy balancing looks for the rates nearest to taking every word once, of
+    all that give each source its target and each band the share of words that
+    it has in the corpus. A document's rate is the exponential of its source's
+    tilt plus its band's, and ``most`` at the utmost. Where both cannot be had,
+    bands give way, at a price that grows with their tilt. Tasks solve for their
+    own sources; what they hand on is as large as the number of bands squared.
     """
-    solvable = (F.col("source_size") > 0) & (F.col("target") > 0)
-    tilted = cells.withColumn("tilt", F.when(solvable, F.lit(0.0)))
-    for _ in range(MAX_STEPS // 6):
-        for _ in range(6):
-            taken = F.col("source_size") * F.exp("tilt")
-            tilted = tilted.withColumn("tilt", F.col("tilt") - (taken - F.col("target")) / taken)
-        tilted = tilted.checkpoint()
-        gap = tilted.agg(F.max(F.abs(F.col("source_size") * F.exp("tilt") / F.col("target") - 1))).first()[0]
-        if gap is None or gap < CLOSE:
-            break
-    return tilted.withColumn("rate", F.coalesce(F.exp("tilt"), F.lit(0.0))).drop("tilt")
+    tilt, names = np.zeros(BANDS), ["taken", "slope", "own", "wanted"]
+
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken, slope, own, wanted = np.zeros(BANDS), np.zeros((BANDS, BANDS)), np.zeros(BANDS), 0.0
+        for batch in batches:
+            sizes, target = batch["sizes"].flatten().to_numpy().reshape(-1, BANDS).astype(float), batch["target"].to_numpy()
+            rate = np.exp(_source_tilts(sizes, target, tilt, most)[:, None] + tilt)
+            moving = sizes * np.where(rate < most, rate, 0.0)  # words by which a source's rows answer to a tilt
+            taken += (sizes * np.minimum(most, rate)).sum(axis=0)
+            slope += np.diag(moving.sum(axis=0)) - (moving / np.maximum(moving.sum(axis=1, keepdims=True), 1e-300)).T @ moving
+            own, wanted = own + sizes.sum(axis=0), wanted + target.sum()
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (taken.tolist(), slope.ravel().tolist(), own.tolist(), [wanted])], names=names)
+
+    rows = sources.where("source_size > 0 and target > 0").select("sizes", "target")
+    best, step = None, np.zeros(BANDS)
+    while True:
+        parts = rows.mapInArrow(slopes, ", ".join(f"{n} array<double>" for n in names)).collect()
+        if not parts:
+            return tilt
+        taken, slope, own, wanted = (np.sum([r[n] for r in parts], axis=0) for n in names)
+        words = np.maximum(own / max(1.0, own.sum()), 1e-9) * wanted[0]
+        gap = np.where(own > 0, words - taken - BAND_PRICE * words * tilt, 0.0)
+        missed = np.abs(gap).sum() / max(1.0, wanted[0])
+        if best is None or missed < best[0]:
+            best = missed, tilt
+            step = np.clip(np.linalg.solve(slope.reshape(BANDS, BANDS) + np.diag(BAND_PRICE * words), gap), -3, 3) if wanted[0] else step
+        else:  # too far, as happens where rates meet their limit
+            step = step / 4
+        if missed < CLOSE or np.abs(step).max() < CLOSE:
+            return best[1]
+        tilt = best[1] + step
 
 
 def mix_sources(docs: DataFrame, most: int = MAX_REPEATS) -> DataFrame:
-    """``doc_id, source, text_hash, size, source_size, target, copies`` for each row.
-
-    Every document of a source has the same rate. Its whole part is copies for
-    all; the fraction decides who gets one more. Documents are put in order of
-    source and size, and a running total of the fraction gives a further copy
-    each time it passes a whole number. Neighbours are about equally long, so
-    a source's taken words come within about one document of its target; of
-    several starting points for the total, the one that comes nearest is used.
-    Equal input gives an equal mix. No document has more than ``most`` copies.
-    NULL texts have size 0; NULL sources are one source.
+    """``doc_id, source, text_hash, size, source_size, target, rate, copies`` for each row.
+
+    Documents of a source and of similar length have the same rate; ``balance``
+    says which. Its whole part is copies for all; the fraction decides who gets
+    one more. Documents are put in order of source and size, and a running total
+    of the fractions gives a further copy each time it passes a whole number.
+    Neighbours are about equally long, so a source's taken words come within
+    about one document of its target; of several starting points for the total,
+    the one that comes nearest is used. Equal input gives an equal mix. No
+    document has more than ``most`` copies. NULL texts have size 0; NULL sources
+    are one source; an empty table gives no rows.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     rows = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), count_words(F.col("text").cast("string")).alias("size"))
+    band = F.least(F.lit(BANDS - 1), F.floor(F.log2(F.greatest(F.col("size"), F.lit(1))) / 2)).cast("int")
     order = [F.col("source").asc_nulls_last(), F.col("size"), F.col("doc_id"), F.col("text_hash")]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    rows = rows.withColumn("band", band).repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright("_at", 33)
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rates = balance(source_targets(sizes).checkpoint())
-    # A document's place in its source: rows of the source in earlier parts,
-    # and its distance from the source's first row in its own part.
-    held = rows.groupBy("source", part.alias("_part")).agg(F.count("*").alias("n"), F.min("_at").alias("_first"))
-    earlier = F.sum("n").over(Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    held = held.select(F.col("source").alias("_source"), "_part", "_first", F.coalesce(earlier, F.lit(0)).alias("_earlier")).join(
-        rates.withColumnRenamed("source", "_source2"), F.col("_source").eqNullSafe(F.col("_source2")))
-    rate = F.least(F.col("rate"), F.lit(float(most)))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.array(*[
+        F.sum(F.when(F.col("band") == i, F.col("size")).otherwise(0)).cast("double") for i in range(BANDS)]).alias("sizes"))
+    sources = source_targets(sizes.drop("sizes")).withColumnRenamed("source", "_named").join(
+        sizes.select("source", "sizes"), F.col("_named").eqNullSafe(F.col("source"))).drop("_named").checkpoint()
+    tilt = balance(sources, most)
+
+    @F.pandas_udf("array<double>")
+    def rates(sizes: pd.Series, target: pd.Series) -> pd.Series:
+        own = np.stack(sizes) if len(sizes) else np.zeros((0, BANDS))
+        solved = np.minimum(most, np.exp(_source_tilts(own, target.to_numpy(), tilt, most)[:, None] + tilt))
+        return pd.Series(list(np.where((own.sum(axis=1) > 0)[:, None] & (target.to_numpy() > 0)[:, None], solved, 0.0)))
+
+    # A document's place in its cell, a source's band: rows of the cell in earlier
+    # parts, and its distance from the cell's first row in its own part.
+    rated = sources.select(F.col("source").alias("_source2"), "source_size", "target", rates("sizes", "target").alias("rates"))
+    held = rows.groupBy("source", "band", part.alias("_part")).agg(F.count("*").alias("n"), F.min("_at").alias("_first")).join(
+        rated, F.col("source").eqNullSafe(F.col("_source2")))
+    rate = F.get("rates", F.col("band"))
     fraction = F.when(rate - F.floor(rate) > 1 - 1e-9, F.lit(1.0)).otherwise(rate - F.floor(rate))
-    placed = rows.join(held, rows["source"].eqNullSafe(held["_source"]) & (part == held["_part"])).select(
-        "doc_id", "source", "text_hash", "size", "_source", "source_size", "target", F.floor(rate).alias("_whole"), fraction.alias("_fraction"),
-        (F.col("_earlier") + F.col("_at") - F.col("_first")).alias("_place"))
-    copies = lambda start: F.col("_whole") + F.floor((F.col("_place") + 1) * F.col("_fraction") + start) - F.floor(F.col("_place") * F.col("_fraction") + start)
+    before = Window.partitionBy("source").orderBy("band", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    held = held.withColumn("_fraction", fraction).select(
+        F.col("source").alias("_source"), F.col("band").alias("_band"), "_part", "_first", "source_size", "target", rate.alias("rate"), F.floor(rate).alias("_whole"),
+        "_fraction", F.coalesce(F.sum(F.col("n") * F.col("_fraction")).over(before), F.lit(0.0)).alias("_earlier"))
+    placed = rows.join(held, rows["source"].eqNullSafe(held["_source"]) & (rows["band"] == held["_band"]) & (part == held["_part"])).select(
+        "doc_id", "source", "text_hash", "size", "_source", "source_size", "target", "rate", "_whole", "_fraction", "_earlier", (F.col("_at") - F.col("_first")).alias("_place"))
+    total = lambda place, start: F.floor(F.round(F.col("_earlier") + place * F.col("_fraction") + start, 9))
+    copies = lambda start: F.least(F.lit(most), F.col("_whole") + total(F.col("_place") + 1, start) - total(F.col("_place"), start))
     starts = [(i + 0.5) / STARTS for i in range(STARTS)]
     tried = placed.groupBy("_source").agg(F.array(*[F.abs(F.sum(copies(F.lit(x)) * F.col("size")) - F.first("target")) for x in starts]).alias("misses"))
     best = tried.select(F.col("_source").alias("_source3"), F.element_at(
         F.array(*map(F.lit, starts)), F.array_position("misses", F.array_min("misses")).cast("int")).alias("_start"))
     return placed.join(best, F.col("_source").eqNullSafe(F.col("_source3"))).select(
-        "doc_id", "source", "text_hash", "size", "source_size", "target", copies(F.col("_start")).cast("int").alias("copies"))
+        "doc_id", "source", "text_hash", "size", "source_size", "target", "rate", copies(F.col("_start")).cast("int").alias("copies"))
 
 
 def draw_mix(docs: DataFrame) -> DataFrame:

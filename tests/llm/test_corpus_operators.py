@@ -249,6 +249,23 @@ def test_mix_meets_targets(spark, docs, texts):
     assert mixing.draw_mix(docs).count() == rows.copies.sum()
 
 
+def test_rates_are_those_of_a_plain_solver(spark):
+    """Scaling sources and bands in turn, on texts whose lengths differ by source."""
+    rnd = random.Random(12)
+    rows = [(i, "w " * (rnd.choice([3, 20, 90]) if i % 3 else rnd.choice([20, 90, 400])), None, f"s{i % 3}") for i in range(600)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).toPandas()
+    got["band"] = (np.log2(got["size"]) / 2).astype(int)
+    cells = got.groupby(["source", "band"]).agg(words=("size", "sum"), target=("target", "first"), rate=("rate", "first"), rates=("rate", "nunique")).reset_index()
+    assert (cells.rates == 1).all() and cells.groupby("source").rate.nunique().min() > 1
+    wanted, rate = cells.groupby("band").words.transform("sum"), np.ones(len(cells))
+    for _ in range(2000):
+        rate = rate * wanted / (cells.words * rate).groupby(cells.band).transform("sum")
+        rate = rate * cells.target / (cells.words * rate).groupby(cells.source).transform("sum")
+    assert np.abs(rate - cells.rate).max() < 0.05 and rate.max() < 3
+    assert np.allclose((cells.words * cells.rate).groupby(cells.source).sum(), cells.groupby("source").target.first())
+    assert np.allclose((cells.words * cells.rate).groupby(cells.band).sum(), cells.groupby("band").words.sum(), rtol=0.02)
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(20, 16))

@@ -15,7 +15,7 @@ from casestar.llm.packing import pack_sequences, token_pieces
 from casestar.llm.personal_data import KINDS, email_spans, find_personal_data
 from casestar.llm.quality_model import learn_quality, score_quality
 from casestar.llm.ranked_search import ranked_documents
-from casestar.llm.token_counts import recount_tokens
+from casestar.llm.token_counts import count_trees, edit_trees, tree_text
 from casestar.llm.tokens import tokenizer_file
 from casestar.llm.vector_codes import compress_vectors
 from casestar.llm.web_archives import read_archives, write_archives
@@ -41,11 +41,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def redacted_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document before and after its e-mail addresses are
-    replaced by a placeholder, counted by way of the edits alone."""
-    docs = read_table(spark, folder, "documents")
-    found = F.transform(email_spans(F.coalesce("text", F.lit(""))),
+    replaced by a placeholder.
+
+    The documents' count trees are kept as a table. The redaction starts from
+    there and encodes only what it touches.
+    """
+    kept = f"{new_run_folder(spark, 'token_counts')}/trees"
+    count_trees(read_table(spark, folder, "documents"), tokenizer_file()).write.option("compression", "zstd").parquet(kept)
+    trees = spark.read.parquet(kept)
+    found = F.transform(email_spans(tree_text(F.col("parts"))),
                         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("[email]").alias("new")))
-    return recount_tokens(docs.withColumn("edits", found), tokenizer_file())
+    return edit_trees(trees.withColumn("edits", found), tokenizer_file()).drop("parts", "sums")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -223,18 +223,46 @@ def test_groups_above_their_bound_exchange_pieces(spark, monkeypatch):
     assert rows.sequence_id.nunique() >= packing.least_bins(np.array(sizes), 100)
 
 
-def test_counts_follow_edits(tokenizer):
+def edited(text: str, edits) -> str:
+    for a, b, new in sorted(edits, reverse=True):
+        text = text[:a] + new + text[b:]
+    return text
+
+
+def random_edits(rnd: random.Random, text: str) -> list[tuple[int, int, str]]:
+    cuts = sorted(rnd.sample(range(len(text) + 1), min(len(text) + 1, 2 * rnd.randint(0, 4)) // 2 * 2))
+    return [(a, b, rnd.choice(["", " ", "z", "q w\n"])) for a, b in zip(cuts[::2], cuts[1::2])]
+
+
+def test_counts_follow_edits_again_and_again(tokenizer):
     encode, rnd = tokens.word_encoder(tokenizer).encode, random.Random(3)
     count = lambda part: len(encode(part)) // 4
-    for _ in range(500):
+    for _ in range(300):
         text = "".join(rnd.choice(["ab", "c ", " ", "\n", "1", ".", "é", "foo bar ", "x" * rnd.randint(1, 300)]) for _ in range(rnd.randint(0, 60)))
-        cuts = sorted(rnd.sample(range(len(text) + 1), min(len(text) + 1, 2 * rnd.randint(0, 4)) // 2 * 2))
-        edits = [(a, b, rnd.choice(["", " ", "z", "q w\n"])) for a, b in zip(cuts[::2], cuts[1::2])]
-        after = text
-        for a, b, new in reversed(edits):
-            after = after[:a] + new + after[b:]
-        tree = token_counts.CountTree(text, count)
-        assert (tree.total, tree.edit(edits)) == (count(text), count(after))
+        tree = token_counts.CountTree(token_counts.leaves(text), count)
+        assert tree.total == count(text)
+        for _ in range(4):
+            edits = random_edits(rnd, text)
+            text = edited(text, edits)
+            tree = token_counts.CountTree(tree.parts, count, tree.sums)
+            assert tree.edit(edits) == count(text) and "".join(tree.parts) == text
+
+
+def test_kept_trees_encode_only_what_edits_touch(spark, texts, docs, scratch, tokenizer):
+    whole, rnd = Tokenizer.from_file(tokenizer), random.Random(4)
+    count = lambda text: len(whole.encode(text, add_special_tokens=False).ids)
+    text = {r[0]: r[1] or "" for r in texts}
+    trees = token_counts.count_trees(docs, tokenizer)
+    for turn in range(2):
+        trees.select("doc_id", "parts", "sums").write.parquet(f"{scratch}/{turn}")
+        edits = {i: random_edits(rnd, t)[:1] for i, t in text.items()}
+        given = spark.createDataFrame(list(edits.items()), "doc_id long, edits array<struct<start:int,end:int,new:string>>")
+        trees = token_counts.edit_trees(spark.read.parquet(f"{scratch}/{turn}").join(given, "doc_id"), tokenizer)
+        rows = {r.doc_id: r for r in trees.collect()}
+        after = {i: edited(t, edits[i]) for i, t in text.items()}
+        assert {i: (r.n_tokens, r.n_tokens_after, r.n_edits) for i, r in rows.items()} == {i: (count(text[i]), count(after[i]), len(edits[i])) for i in text}
+        assert all(r.n_chars_encoded == 0 for i, r in rows.items() if not edits[i])
+        text = after
 
 
 def test_mix_meets_targets(spark, docs, texts):
@@ -342,6 +370,7 @@ def test_unlabelled_documents_with_letters_stay(spark):
 OVER_DOCUMENTS = [near_duplicates.near_duplicate_groups, near_duplicates.drop_near_duplicates, line_quality.judge_documents, line_runs.drop_common_lines,
                   personal_data.find_personal_data, mixing.mix_sources, mixing.draw_mix,
                   lambda d: languages.identify_languages(d, languages.learn_languages(d)),
+                  lambda d: token_counts.edit_trees(token_counts.count_trees(d, tokens.tokenizer_file()).selectExpr("*", "cast(null as array<struct<start:int,end:int,new:string>>) as edits"), tokens.tokenizer_file()),
                   lambda d: packing.pack_sequences(packing.token_pieces(d, tokens.tokenizer_file(), 64), 64)]
 
 

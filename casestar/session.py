@@ -21,6 +21,9 @@ def build_session(app_name: str = "casestar", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Streams remember every case and line, which is more than a heap holds.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -31,17 +34,25 @@ def build_session(app_name: str = "casestar", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _warehouse(spark: SparkSession) -> str:
+    """The SQL warehouse folder, where the session names no shared folder.
+
+    On a cluster a local folder would be another one for each executor, so the
+    job stops instead.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and (folder.startswith("file:") or ":" not in folder):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    return folder
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for job tables.
 
     ``spark.checkpoint.dir`` names the folder every executor can reach; when it
     is unset the session's SQL warehouse folder is used instead.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or _warehouse(spark)
     return root.rstrip("/")
 
 
@@ -56,6 +67,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{_warehouse(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()

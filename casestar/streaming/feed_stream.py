@@ -11,10 +11,9 @@ restarted stream resumes with the next unprocessed file.
 * :func:`region_month_count_stream` keeps case counts per region and charge
   month current by applying each merge's changes (+1 to the new group, -1 to
   the old group of an updated row).
-* :func:`quality_count_stream` counts defects with a streaming aggregation and
-  keeps the lines seen so far as a table, to count repeated lines.
-* :func:`latest_row_stream` is a streaming aggregation whose state Spark keeps
-  in its state store.
+* :func:`quality_count_stream` counts defects and repeated lines, and
+  :func:`latest_row_stream` keeps each case's newest row. What they remember is
+  in Spark's state store, so a micro-batch costs what its own delivery holds.
 """
 
 from __future__ import annotations
@@ -45,6 +44,8 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+LATEST_COLUMNS = ["batch_id", *CLEAN_COLUMNS]
+
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("region", T.StringType(), True),
@@ -158,55 +159,27 @@ def upsert_stream(spark: SparkSession, deliveries: str, table: PartitionedTable,
     _run(read_deliveries(spark, deliveries).writeStream.foreachBatch(process), checkpoint)
 
 
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("folder", T.StringType(), True),
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("line_no", T.LongType(), True),
-        T.StructField("epoch", T.LongType(), True),
-    ]
-)
-
-
 def quality_count_stream(spark: SparkSession, deliveries: str, out: str, checkpoint: str) -> DataFrame:
     """Per-folder quality counts over the whole stream.
 
-    Defect counts are a streaming aggregation over all rows. Repeated lines
-    need the lines seen so far: each micro-batch reduces its rows to distinct
-    (folder, file, line) first (combined map-side, so a line delivered many
-    times costs one row per task), anti-joins them against the stored seen
-    lines of earlier micro-batches and stores the new ones under its epoch; a
-    micro-batch run again replaces its own epoch, so it counts once.
+    Both results are streaming aggregations of a row per folder: the defects of
+    all rows, and the number of different lines. Spark's state store remembers
+    which lines have come before, so a micro-batch costs what its own delivery
+    holds, however many there were. NULLs in a line's place count as equal.
     """
     stream = read_deliveries(spark, deliveries)
-    flagged = defect_flags(stream)
     sums = [F.sum(F.col(f"_{d}").cast("long")).alias(d) for d in DEFECTS]
-    defects = flagged.groupBy("folder").agg(F.count(F.lit(1)).alias("rows"), *sums)
-    seen_path = f"{out}/lines"
-
-    def write_defects(batch: DataFrame, _epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out}/defects")
-
-    def record_lines(batch: DataFrame, epoch: int) -> None:
-        lines = batch.select("folder", "file_name", "line_no").distinct()
-        fs = FlatTable(spark, seen_path, LINE_SCHEMA).fs
-        if fs.exists(seen_path):
-            earlier = spark.read.schema(LINE_SCHEMA).parquet(seen_path).filter(F.col("epoch") < F.lit(epoch))
-            lines = lines.join(earlier.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        rows = lines.withColumn("epoch", F.lit(epoch).cast("long")).select(*LINE_SCHEMA.fieldNames())
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(seen_path))
-
-    _run(defects.writeStream.outputMode("complete").foreachBatch(write_defects), f"{checkpoint}/defects")
-    _run(stream.writeStream.foreachBatch(record_lines), f"{checkpoint}/lines")
-    d = spark.read.parquet(f"{out}/defects")
-    n = spark.read.schema(LINE_SCHEMA).parquet(seen_path).groupBy("folder").agg(F.count(F.lit(1)).alias("lines"))
-    joined = d.join(n, "folder", "left")
-    cols = ["rows", *DEFECTS]
-    return joined.select(
-        "folder", *[F.col(c).cast("long").alias(c) for c in cols],
-        (F.col("rows") - F.coalesce(F.col("lines"), F.lit(0))).cast("long").alias("repeated_lines"),
-    )
+    defects = defect_flags(stream).groupBy("folder").agg(F.count(F.lit(1)).alias("rows"), *sums)
+    lines = stream.select("folder", "file_name", "line_no").dropDuplicates().groupBy("folder").agg(F.count(F.lit(1)).alias("lines"))
+
+    for name, counts in (("defects", defects), ("lines", lines)):
+        def write(batch: DataFrame, _epoch: int, folder: str = f"{out}/{name}") -> None:
+            batch.coalesce(1).write.mode("overwrite").parquet(folder)
+
+        _run(counts.writeStream.outputMode("complete").foreachBatch(write), f"{checkpoint}/{name}")
+    found, different = spark.read.parquet(f"{out}/defects"), spark.read.parquet(f"{out}/lines").withColumnRenamed("folder", "_folder")
+    return found.join(different, F.col("folder").eqNullSafe(F.col("_folder"))).select(
+        "folder", *[F.col(c).cast("long").alias(c) for c in ("rows", *DEFECTS)], (F.col("rows") - F.col("lines")).cast("long").alias("repeated_lines"))
 
 
 def _ordering_key() -> list:
@@ -226,16 +199,24 @@ def latest_row_stream(spark: SparkSession, deliveries: str, out: str, checkpoint
     """The newest cleansed row of every case over the whole stream.
 
     A streaming aggregation keeps, per case, the smallest sort key with the
-    row attached; an older row arriving later never wins.
+    row attached; an older row arriving later never wins. Each micro-batch adds
+    only the cases that it holds, to a folder of its own, which a repeated
+    micro-batch writes anew; :func:`latest_rows` reads the table.
     """
     clean = cleanse_cases(read_deliveries(spark, deliveries), keep=["batch_id"])
-    payload = ["batch_id", *CLEAN_COLUMNS]
     ordered = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(_ordering_key())],
-                       *[F.col(c).alias(c) for c in payload])
+                       *[F.col(c).alias(c) for c in LATEST_COLUMNS])
     best = clean.groupBy(F.col("case_id").alias("_case")).agg(F.min(ordered).alias("_best"))
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.select(*[F.col(f"_best.{c}").alias(c) for c in payload]).write.mode("overwrite").parquet(out)
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.select(*[F.col(f"_best.{c}").alias(c) for c in LATEST_COLUMNS]).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+
+    _run(best.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return latest_rows(spark, out)
+
 
-    _run(best.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return spark.read.parquet(out).select(*payload)
+def latest_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Each case's row as the last micro-batch that held the case left it."""
+    rows = spark.read.parquet(out)
+    last = rows.groupBy(F.col("case_id").alias("_case")).agg(F.max_by(F.struct(*LATEST_COLUMNS), "epoch").alias("_row"))
+    return last.select("_row.*")

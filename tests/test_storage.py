@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from casestar.model import DEFAULT_RUN_TS
 from casestar.plans.silver import apply_batch, current_table, run_label, upsert_current_cases
+from casestar.session import shared_root
 from casestar.sources.compaction import compact_partitioned
 from casestar.sources.csv_files import land_files, scan_landed
 from casestar.sources.tables import read_current, read_feed
@@ -171,3 +173,18 @@ def test_compaction_to_several_files_per_partition(spark, scratch):
         assert r["file_count"] <= before[p]["file_count"]
         assert r["file_count"] <= math.ceil(before[p]["bytes"] / target) + 1
         assert r["row_count"] == before[p]["row_count"]
+
+
+class ClusterWithoutSharedFolder:
+    """What the choice of a folder asks of a session; the names are made up."""
+
+    def __init__(self, warehouse: str):
+        self.sparkContext = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+        self.conf = SimpleNamespace(get=lambda key, default=None: warehouse if key == "spark.sql.warehouse.dir" else default)
+
+
+def test_a_cluster_never_shares_a_local_folder():
+    for local in ("/tmp/warehouse", "file:/tmp/warehouse"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            shared_root(ClusterWithoutSharedFolder(local))
+    assert shared_root(ClusterWithoutSharedFolder("hdfs://name/warehouse/")) == "hdfs://name/warehouse"

@@ -80,6 +80,10 @@ def test_latest_row_stream(spark, scratch):
     assert spark_rows(got) == spark_rows(want)
     a6 = [r for r in got.collect() if r["case_id"] == "A6"][0]
     assert a6["batch_id"] == 3
+    written = spark.read.parquet(f"{scratch}/out").groupBy("epoch").agg(F.collect_set("case_id").alias("cases")).collect()
+    held = {b - 1: {r[0].strip() for r in rows.filter(F.col("batch_id") == b).select("case_id").collect() if r[0] is not None} for b in (1, 2, 3)}
+    assert {r.epoch: set(r.cases) for r in written} == held, "a micro-batch writes the cases of its delivery and no others"
+    assert spark_rows(latest_row_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")) == spark_rows(want)
 
 
 def test_quality_count_stream(spark, scratch):

@@ -170,8 +170,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     wanted = broadcast_if_small(tiled.select("set_hash").distinct().join(classes, "set_hash")
                                 .select("set_hash", "row.doc_id", "row.text_hash", "signature"), 100_000)
     same_row = keyed["doc_id"].eqNullSafe(wanted["doc_id"]) & (keyed["text_hash"] == wanted["text_hash"])
+    # Rows that repeat in full all match, and one of them is enough.
     sets = keyed.join(wanted, same_row).select("set_hash", "text", "signature").mapInArrow(
-        _with_shingles, "set_hash long, shingles binary, signature binary")
+        _with_shingles, "set_hash long, shingles binary, signature binary").dropDuplicates(["set_hash"])
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = tiled.join(sets, "set_hash").repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(
         _tile_links(percent), "a long, b long")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import re
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ CHUNK_BYTES = 4 * 1024  # size of the chunks in which a body is framed
 FILE_RECORDS = 2000  # so that a file stays small enough for one task
 BATCH_BYTES = 16 << 20
 REVISIT_BYTES = 100  # shorter payloads are stored each time
+CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*\bchunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SEGMENT = "record_id string, type string, refers_to string, origin_id string, segment long, total_length long, block binary"
 
@@ -30,7 +33,7 @@ def payload_of(block: bytes) -> bytes | None:
     None if the framing is broken or cut short.
     """
     head, _, body = block.partition(b"\r\n\r\n")
-    if b"transfer-encoding: chunked" not in head.lower():
+    if not CHUNKED.search(head):
         return body
     parts, at = [], 0
     while True:
@@ -128,18 +131,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     that shuffle. A record with a missing or repeated segment, another length
     than its last segment states, or broken framing has a NULL payload.
     """
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.string()] * 4 + [pa.int64()] * 2 + [pa.binary()]
-        names = [c.split()[0] for c in SEGMENT.split(", ")]
+    types = [pa.string()] * 4 + [pa.int64()] * 2 + [pa.binary()]
+    names = [c.split()[0] for c in SEGMENT.split(", ")]
+
+    def parse(batches: Iterator[pa.RecordBatch], split: bool) -> Iterator[pa.RecordBatch]:
+        """The records that are segments of a longer one, or those that are whole."""
         for batch in batches:
             for content in batch["content"]:
                 rows, size = [], 0
                 data = content.as_py()
                 for row in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
-                    if row[4] is None:
-                        row = (*row[:6], payload_of(row[6]))
-                    rows.append(row)
-                    size += len(row[6] or b"")
+                    if split == (row[4] is None):
+                        continue
+                    rows.append(row if split else (*row[:6], payload_of(row[6])))
+                    size += len(row[6])
                     if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
                         rows, size = [], 0
@@ -157,9 +162,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("record_id", "type", "refers_to")), pa.array(payloads, pa.binary())],
                                              names=["record_id", "type", "refers_to", "payload"])
 
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content").mapInArrow(parse, SEGMENT)
-    split = found.where("segment is not null").groupBy("origin_id").agg(
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content")
+    split = found.mapInArrow(partial(parse, split=True), SEGMENT).groupBy("origin_id").agg(
         F.max(F.when(F.col("segment") == 1, F.col("type"))).alias("type"), F.max("refers_to").alias("refers_to"), F.max("total_length").alias("total_length"),
         F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts")).withColumnRenamed("origin_id", "record_id")
     joined = split.mapInArrow(join, "record_id string, type string, refers_to string, payload binary")
-    return found.where("segment is null").select("record_id", "type", "refers_to", F.col("block").alias("payload")).union(joined)
+    whole = found.mapInArrow(partial(parse, split=False), SEGMENT)
+    return whole.select("record_id", "type", "refers_to", F.col("block").alias("payload")).union(joined)

@@ -68,6 +68,29 @@ def test_one_of_each_group_stays_also_of_repeated_rows(spark, docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, root) in groups.items() if i == root)
 
 
+def test_a_row_repeated_very_often_is_compared_once(spark, monkeypatch):
+    """Each tile gets one set of shingles for all repeats of a row."""
+    seen = spark.sparkContext.accumulator(0)
+    compare = near_duplicates._tile_links
+
+    def counted(percent):
+        run = compare(percent)
+
+        def counting(batches):
+            def each():
+                for batch in batches:
+                    seen.add(len(batch))
+                    yield batch
+            return run(each())
+        return counting
+    monkeypatch.setattr(near_duplicates, "_tile_links", counted)
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = spark.range(5000).selectExpr("1L as doc_id", f"'{text}' as text").union(spark.createDataFrame([(2, text + " more")], "doc_id long, text string"))
+    got = near_duplicates.near_duplicate_groups(rows.repartition(8))
+    assert got.groupBy("doc_id", "component_id").count().collect() and {tuple(r) for r in got.select("doc_id", "component_id").distinct().collect()} == {(1, 1), (2, 1)}
+    assert 0 < seen.value <= 2 * near_duplicates.BANDS
+
+
 def test_quality(docs, texts):
     got = {r[0]: tuple(r[1:7]) for r in line_quality.judge_documents(docs).collect()}
     assert got == {r[0]: plain.quality(r[1]) for r in texts}
@@ -322,6 +345,9 @@ def test_archives_give_pages_back(spark, scratch):
 def test_broken_framing_gives_no_payload():
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
     assert web_archives.payload_of(head + b"3\r\nabc\r\n0\r\n\r\n") == b"abc"
+    for name in (b"transfer-encoding:chunked", b"Transfer-Encoding:\tgzip, Chunked "):
+        assert web_archives.payload_of(b"HTTP/1.1 200 OK\r\n" + name + b"\r\n\r\n3\r\nabc\r\n0\r\n\r\n") == b"abc"
+    assert web_archives.payload_of(b"HTTP/1.1 200 OK\r\nX-Note: transfer-encoding: chunked\r\n\r\nabc") == b"abc"
     assert web_archives.payload_of(head + b"5\r\nabc") is None and web_archives.payload_of(head + b"zz\r\n") is None
 
 

@@ -1,9 +1,11 @@
 """Deliveries read as a stream, one micro-batch per delivery file.
 
 The source is a folder into which each delivery arrives as one Parquet file
-with the ``case_feed`` columns; ``maxFilesPerTrigger=1`` makes every file its
-own micro-batch, taken in arrival order. Progress is checkpointed, so a
-restarted stream resumes with the next unprocessed file.
+with the ``case_feed`` columns; every file is its own micro-batch, taken in
+arrival order. Deliveries too large for one file come as several: with
+``files=None`` all files that have arrived are one micro-batch, and the stream
+runs after each delivery. Progress is checkpointed, so a restarted stream
+resumes with the next unprocessed file.
 
 * :func:`upsert_stream` merges each micro-batch into the current-state table
   (the silver rule). A micro-batch that Spark runs again after a failure is
@@ -12,8 +14,9 @@ restarted stream resumes with the next unprocessed file.
   month current by applying each merge's changes (+1 to the new group, -1 to
   the old group of an updated row).
 * :func:`quality_count_stream` counts defects and repeated lines, and
-  :func:`latest_row_stream` keeps each case's newest row. What they remember is
-  in Spark's state store, so a micro-batch costs what its own delivery holds.
+  :func:`latest_row_stream` keeps each case's newest row. Each micro-batch adds
+  to a stored table what its own delivery comes to, and nothing older is loaded
+  or written again; readers combine the parts.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casestar.model import CLEAN_COLUMNS, PARTITION_COLUMNS, TIE_BREAK_COLUMNS, batch_run_ts
+from casestar.model import CLEAN_SCHEMA, KEY, PARTITION_COLUMNS, TIE_BREAK_COLUMNS, VERSION, batch_run_ts
 from casestar.operators.cleanse import DEFECTS, cleanse_cases, defect_flags
+from casestar.operators.latest import latest_per_key
 from casestar.operators.merge import INSERT, UPDATE
 from casestar.plans.silver import batch_source, merge_batch, region_month_counts, run_label
 from casestar.sources.flat import FlatTable
@@ -44,7 +48,8 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
-LATEST_COLUMNS = ["batch_id", *CLEAN_COLUMNS]
+LATEST_SCHEMA = T.StructType([T.StructField("batch_id", T.IntegerType(), True), *CLEAN_SCHEMA.fields])
+LATEST_COLUMNS = LATEST_SCHEMA.fieldNames()
 
 COUNT_SCHEMA = T.StructType(
     [
@@ -57,14 +62,11 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivery folder as a stream, one file per micro-batch, oldest first."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .option("latestFirst", "false")
-        .parquet(folder)
-    )
+def read_deliveries(spark: SparkSession, folder: str, files: int | None = 1) -> DataFrame:
+    """The delivery folder as a stream, oldest first, ``files`` of them per
+    micro-batch or, with None, all that have arrived."""
+    stream = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false")
+    return (stream.option("maxFilesPerTrigger", files) if files else stream).parquet(folder)
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -128,7 +130,7 @@ def change_deltas(pairs: DataFrame) -> DataFrame:
 
 def upsert_stream(spark: SparkSession, deliveries: str, table: PartitionedTable, checkpoint: str,
                   run_ts_of: Callable[[int], datetime] = batch_run_ts,
-                  counts: RegionMonthCounts | None = None) -> None:
+                  counts: RegionMonthCounts | None = None, files: int | None = 1) -> None:
     """Merge every delivery of the stream into ``table`` in arrival order."""
 
     def process(batch: DataFrame, _epoch: int) -> None:
@@ -156,67 +158,68 @@ def upsert_stream(spark: SparkSession, deliveries: str, table: PartitionedTable,
 
     if counts is not None and not counts.store.exists():
         counts.rebuild("")
-    _run(read_deliveries(spark, deliveries).writeStream.foreachBatch(process), checkpoint)
+    _run(read_deliveries(spark, deliveries, files).writeStream.foreachBatch(process), checkpoint)
 
 
-def quality_count_stream(spark: SparkSession, deliveries: str, out: str, checkpoint: str) -> DataFrame:
+def quality_count_stream(spark: SparkSession, deliveries: str, out: str, checkpoint: str, files: int | None = 1) -> DataFrame:
     """Per-folder quality counts over the whole stream.
 
-    Both results are streaming aggregations of a row per folder: the defects of
-    all rows, and the number of different lines. Spark's state store remembers
-    which lines have come before, so a micro-batch costs what its own delivery
-    holds, however many there were. NULLs in a line's place count as equal.
+    Each micro-batch stores, in folders of its own, the counts of its delivery and
+    which lines it had. A repeated micro-batch writes them anew.
     """
-    stream = read_deliveries(spark, deliveries)
-    sums = [F.sum(F.col(f"_{d}").cast("long")).alias(d) for d in DEFECTS]
-    defects = defect_flags(stream).groupBy("folder").agg(F.count(F.lit(1)).alias("rows"), *sums)
-    lines = stream.select("folder", "file_name", "line_no").dropDuplicates().groupBy("folder").agg(F.count(F.lit(1)).alias("lines"))
-
-    for name, counts in (("defects", defects), ("lines", lines)):
-        def write(batch: DataFrame, _epoch: int, folder: str = f"{out}/{name}") -> None:
-            batch.coalesce(1).write.mode("overwrite").parquet(folder)
 
-        _run(counts.writeStream.outputMode("complete").foreachBatch(write), f"{checkpoint}/{name}")
-    found, different = spark.read.parquet(f"{out}/defects"), spark.read.parquet(f"{out}/lines").withColumnRenamed("folder", "_folder")
+    def write(batch: DataFrame, epoch: int) -> None:
+        sums = [F.sum(F.col(f"_{d}").cast("long")).alias(d) for d in DEFECTS]
+        defects = defect_flags(batch).groupBy("folder").agg(F.count(F.lit(1)).alias("rows"), *sums)
+        defects.coalesce(1).write.mode("overwrite").parquet(f"{out}/defects/epoch={epoch}")
+        line_bitmaps(batch).write.mode("overwrite").parquet(f"{out}/lines/epoch={epoch}")
+
+    _run(read_deliveries(spark, deliveries, files).writeStream.foreachBatch(write), checkpoint)
+    return stored_quality_counts(spark, out)
+
+
+def line_bitmaps(feed: DataFrame) -> DataFrame:
+    """Which lines of each file are in ``feed``, as one bitmap for every 32,768
+    line numbers. A line without a number is one more line of its file."""
+    return feed.groupBy("folder", "file_name", F.bitmap_bucket_number("line_no").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("lines"))
+
+
+def stored_quality_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The quality counts of all deliveries that the stream has taken so far."""
+    counts = "folder string, " + ", ".join(f"{c} long" for c in ("rows", *DEFECTS))
+    found = spark.read.schema(counts).parquet(f"{out}/defects").groupBy("folder").agg(*[F.sum(c).alias(c) for c in ("rows", *DEFECTS)])
+    parts = spark.read.schema("folder string, file_name string, part long, lines binary").parquet(f"{out}/lines")
+    # A line that several deliveries had is one bit.
+    merged = parts.groupBy("folder", "file_name", "part").agg(F.bitmap_or_agg("lines").alias("lines"))
+    lines = F.when(F.col("part").isNull(), F.lit(1)).otherwise(F.bitmap_count("lines"))
+    different = merged.groupBy(F.col("folder").alias("_folder")).agg(F.sum(lines).alias("lines"))
     return found.join(different, F.col("folder").eqNullSafe(F.col("_folder"))).select(
-        "folder", *[F.col(c).cast("long").alias(c) for c in ("rows", *DEFECTS)], (F.col("rows") - F.col("lines")).cast("long").alias("repeated_lines"))
+        "folder", "rows", *DEFECTS, (F.col("rows") - F.col("lines")).cast("long").alias("repeated_lines"))
 
 
-def _ordering_key() -> list:
-    """Ascending sort key: newest version first (NULL last), then larger batch,
-    then the tie-break columns ascending with NULLs last."""
-    key = [
-        F.col("source_modified_ts").isNull(),
-        -F.unix_micros("source_modified_ts"),
-        -F.col("batch_id"),
-    ]
-    for c in TIE_BREAK_COLUMNS:
-        key += [F.col(c).isNull(), F.col(c)]
-    return key
+def newest_of_all(rows: DataFrame) -> DataFrame:
+    """Each case's newest row over deliveries: of equal versions that of the later
+    delivery, then as within a delivery."""
+    ranked = latest_per_key(rows.withColumn("_earlier", -F.col("batch_id")), [KEY], VERSION, ["_earlier", *TIE_BREAK_COLUMNS])
+    return ranked.select(*LATEST_COLUMNS)
 
 
-def latest_row_stream(spark: SparkSession, deliveries: str, out: str, checkpoint: str) -> DataFrame:
+def latest_row_stream(spark: SparkSession, deliveries: str, out: str, checkpoint: str, files: int | None = 1) -> DataFrame:
     """The newest cleansed row of every case over the whole stream.
 
-    A streaming aggregation keeps, per case, the smallest sort key with the
-    row attached; an older row arriving later never wins. Each micro-batch adds
-    only the cases that it holds, to a folder of its own, which a repeated
-    micro-batch writes anew; :func:`latest_rows` reads the table.
+    Each micro-batch adds the newest row of the cases that it holds, to a folder of
+    its own, which a repeated micro-batch writes anew; :func:`latest_rows` reads the
+    table, where an older row arriving later never wins.
     """
-    clean = cleanse_cases(read_deliveries(spark, deliveries), keep=["batch_id"])
-    ordered = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(_ordering_key())],
-                       *[F.col(c).alias(c) for c in LATEST_COLUMNS])
-    best = clean.groupBy(F.col("case_id").alias("_case")).agg(F.min(ordered).alias("_best"))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.select(*[F.col(f"_best.{c}").alias(c) for c in LATEST_COLUMNS]).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+        newest_of_all(cleanse_cases(batch, keep=["batch_id"])).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
 
-    _run(best.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(read_deliveries(spark, deliveries, files).writeStream.foreachBatch(write), checkpoint)
     return latest_rows(spark, out)
 
 
 def latest_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Each case's row as the last micro-batch that held the case left it."""
-    rows = spark.read.parquet(out)
-    last = rows.groupBy(F.col("case_id").alias("_case")).agg(F.max_by(F.struct(*LATEST_COLUMNS), "epoch").alias("_row"))
-    return last.select("_row.*")
+    """Each case's newest row in all deliveries that the stream has taken so far."""
+    return newest_of_all(spark.read.schema(LATEST_SCHEMA).parquet(out))

@@ -92,3 +92,13 @@ def test_quality_count_stream(spark, scratch):
     want = quality_counts(rows, ["folder"])
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
     assert got.first()["repeated_lines"] == 1
+
+
+def test_lines_that_come_again_in_a_later_delivery_count_as_repeated(spark, scratch):
+    rows = deliveries(spark, f"{scratch}/in")
+    again = rows.filter("batch_id = 1").withColumn("batch_id", F.lit(4))
+    again.repartition(2).write.mode("append").parquet(f"{scratch}/in")
+    got = quality_count_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+    want = quality_counts(rows.unionByName(again), ["folder"])
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+    assert got.agg({"repeated_lines": "sum"}).first()[0] == 1 + again.count()

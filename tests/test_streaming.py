@@ -102,3 +102,14 @@ def test_lines_that_come_again_in_a_later_delivery_count_as_repeated(spark, scra
     want = quality_counts(rows.unionByName(again), ["folder"])
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
     assert got.agg({"repeated_lines": "sum"}).first()[0] == 1 + again.count()
+
+
+def test_streams_remember_no_lines_or_cases_between_micro_batches(spark, scratch):
+    """A delivery of several files is one micro-batch; the checkpoint holds progress alone."""
+    rows = deliveries(spark, f"{scratch}/in")
+    quality_count_stream(spark, f"{scratch}/in", f"{scratch}/counts", f"{scratch}/a", files=None)
+    latest = latest_row_stream(spark, f"{scratch}/in", f"{scratch}/rows", f"{scratch}/b", files=None)
+    assert latest.count() == rows.select(F.trim(KEY)).distinct().count()
+    for place in ("a", "b"):
+        assert os.listdir(f"{scratch}/{place}/commits").count("0") == 1 and "1" not in os.listdir(f"{scratch}/{place}/commits")
+        assert not os.path.exists(f"{scratch}/{place}/state")

@@ -27,7 +27,7 @@ from casestar.operators.latest import latest_per_key
 from casestar.operators.merge import UPDATE, check_single_source_row, merge_pairs
 from casestar.session import new_run_folder
 from casestar.sources.store import PartitionedTable
-from casestar.sources.tables import read_current, read_feed
+from casestar.sources.tables import in_even_parts, read_current, read_feed
 from casestar.sources.upsert import MergeOutcome, merge_into_table
 
 
@@ -107,7 +107,7 @@ def cleanse_feed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latest_version_per_case(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per delivery, the newest cleansed row of each case (NULL ids are one case)."""
-    clean = cleanse_cases(read_feed(spark, sf_dir), keep=["batch_id"])
+    clean = cleanse_cases(in_even_parts(read_feed(spark, sf_dir)), keep=["batch_id"])
     return newest_rows(clean).select("batch_id", *CLEAN_COLUMNS)
 
 

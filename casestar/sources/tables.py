@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casestar.model import CURRENT_COLUMNS, FACT_COLUMNS
+from casestar.operators.sizing import UNKNOWN_BYTES, planned_bytes
+
+PART_BYTES = 8 * 1024 * 1024  # of compressed files whose rows one task sorts
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +27,20 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df
 
 
+def in_even_parts(feed: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """``feed`` in as many parts as its size asks for, for jobs that sort all rows.
+
+    Rows take many times the room of their files, so a task that sorts a whole file
+    split needs more memory the larger the feed. Rows are dealt by their line, which
+    takes no sort of its own.
+    """
+    size = planned_bytes(feed)
+    parts = math.ceil(size / part_bytes)
+    if size == UNKNOWN_BYTES or parts <= feed.sparkSession.sparkContext.defaultParallelism:
+        return feed
+    return feed.repartition(parts, "file_name", "line_no")
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered rows; the widest and largest input, so spread over all cores."""
     return spread_over_cores(read_table(spark, folder, "case_feed"))

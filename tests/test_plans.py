@@ -9,7 +9,7 @@ from casestar.operators.latest import latest_per_key
 from casestar.operators.merge import apply_changes
 from casestar.plans import feed_reports, gold, silver, star_reports
 from casestar.plans.silver import batch_source
-from casestar.sources.tables import read_current, read_feed
+from casestar.sources.tables import in_even_parts, read_current, read_feed
 
 SF = data_dir("sf0.001")
 
@@ -68,3 +68,13 @@ def test_a_small_delivery_leaves_stored_rows_where_they_are(spark):
     few = stored.limit(5).checkpoint()
     plan = physical(apply_changes(stored, few, few, key=KEY, version=VERSION, update_columns=CURRENT_UPDATE_COLUMNS, run_ts=DEFAULT_RUN_TS))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_a_larger_feed_is_sorted_in_more_parts(spark):
+    """The rows are the same, and a delivery's filter still reaches the scan."""
+    feed = read_feed(spark, SF)
+    parts = in_even_parts(feed, part_bytes=1000)
+    assert parts.rdd.getNumPartitions() > 2 * in_even_parts(feed, part_bytes=3000).rdd.getNumPartitions() > 16
+    assert parts.exceptAll(feed).isEmpty() and parts.count() == feed.count()
+    plan = physical(batch_source(parts, 2))
+    assert "EqualTo(batch_id,2)]" in plan and "RoundRobinPartitioning" not in plan

@@ -264,7 +264,7 @@ def initial_load_cases(spark: SparkSession, sf_dir: str, batch: int = 1,
     folder = new_run_folder(spark, "initial_load_cases")
     table = current_table(spark, f"{folder}/silver/case_current")
     if not table.exists() or not table.partitions():
-        table.create(initial_rows(read_feed(spark, sf_dir), batch, run_ts))
+        table.create(initial_rows(in_even_parts(read_feed(spark, sf_dir)), batch, run_ts))
     register_table(spark, namespace or f"silver_{folder.rsplit('-', 1)[1]}", "case_current", table)
     return table.read()
 

@@ -151,7 +151,7 @@ def upsert_stream(spark: SparkSession, deliveries: str, table: PartitionedTable,
                     captured["rows"] = change_deltas(pairs).collect()
 
             merge_batch(table, batch_source(batch, b), run_ts_of(b), label=label,
-                        carry=["region"], on_pairs=keep_deltas)
+                        carry=["region"], on_pairs=keep_deltas, apart=True)
             if counts is not None:
                 deltas = spark.createDataFrame(captured["rows"], "region string, charge_year int, charge_month int, delta long")
                 counts.apply(deltas, label)

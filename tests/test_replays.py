@@ -3,6 +3,7 @@ replays in DuckDB, resumption after a stop, and the statistics' laws."""
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import duckdb
@@ -13,7 +14,7 @@ from compare import diff, duck, duck_rows, spark_rows
 from conftest import data_dir
 from casestar.model import CLEAN_COLUMNS, batch_run_ts
 from casestar.plans import gold, gold_sql, replay, silver_sql
-from casestar.plans.silver import current_table, merge_batch, seed_current
+from casestar.plans.silver import batch_source, current_table, merge_batch, seed_current
 from casestar.sources.tables import read_feed
 
 SF = data_dir("sf0.001")
@@ -145,6 +146,19 @@ def test_small_merges_in_a_row_leave_the_partitions_alone(spark, scratch):
     assert spark_rows(current_table(spark, tables[0].path).read()) == spark_rows(tables[1].read())
 
 
+def test_a_merge_leaves_only_its_changes_on_disk(spark):
+    """What it found out about each row is packed by column and gone afterwards."""
+    kept = lambda: sorted(f for _, _, files in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+                          for f in files if f.startswith("part-") and "." not in f)
+    table = seed_current(spark, SF, "left-on-disk")
+    source, before, seen = batch_source(read_feed(spark, SF), 2), kept(), []
+    for apart in (True, False):
+        merge_batch(table, source, batch_run_ts(2 + apart), apart=apart, on_pairs=lambda pairs: seen.extend(pairs.inputFiles()))
+    assert kept() == before
+    assert seen and all(f.endswith(".parquet") for f in seen)
+    assert not any(os.path.exists(f.removeprefix("file://")) for f in seen)
+
+
 def test_calendar_from_changes_covers_all_cases(spark, scratch):
     """Dates made up here; the earliest and the latest are not among the changes."""
     dates = "charge_date date, resolution_date date"

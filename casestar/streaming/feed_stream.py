@@ -21,6 +21,7 @@ resumes with the next unprocessed file.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -28,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casestar.model import CLEAN_SCHEMA, KEY, PARTITION_COLUMNS, TIE_BREAK_COLUMNS, VERSION, batch_run_ts
+from casestar.model import CLEAN_COLUMNS, CLEAN_SCHEMA, KEY, PARTITION_COLUMNS, TIE_BREAK_COLUMNS, VERSION, batch_run_ts
 from casestar.operators.cleanse import DEFECTS, cleanse_cases, defect_flags
 from casestar.operators.latest import latest_per_key
 from casestar.operators.merge import INSERT, UPDATE
-from casestar.plans.silver import batch_source, merge_batch, region_month_counts, run_label
+from casestar.plans.replay import stage_sources
+from casestar.plans.silver import merge_batch, region_month_counts, run_label
 from casestar.sources.flat import FlatTable
 from casestar.sources.store import PartitionedTable
 
@@ -139,22 +141,28 @@ def upsert_stream(spark: SparkSession, deliveries: str, table: PartitionedTable,
         done = set(history)
         if counts is not None and history and counts.as_of() != history[-1]:
             counts.rebuild(history[-1])
-        ids = sorted(r["batch_id"] for r in batch.select("batch_id").distinct().collect())
-        for b in ids:
-            label = run_label(b, run_ts_of(b))
-            if label in done:
-                continue
-            captured: dict[str, list] = {}
-
-            def keep_deltas(pairs: DataFrame) -> None:
-                if counts is not None:
-                    captured["rows"] = change_deltas(pairs).collect()
-
-            merge_batch(table, batch_source(batch, b), run_ts_of(b), label=label,
-                        carry=["region"], on_pairs=keep_deltas, apart=True)
-            if counts is not None:
-                deltas = spark.createDataFrame(captured["rows"], "region string, charge_year int, charge_month int, delta long")
-                counts.apply(deltas, label)
+        # Stored once, since each step of a merge reads its source again.
+        delivered = f"{table.path.rsplit('/', 1)[0]}/_delivered-{uuid.uuid4().hex[:12]}"
+        try:
+            sources = stage_sources(batch, delivered)
+            for b in sorted(int(d.split("=")[1]) for d in table.fs.list_dirs(delivered) if d.startswith("batch_id=")):
+                if run_label(b, run_ts_of(b)) not in done:
+                    merge(b, sources.filter(F.col("batch_id") == F.lit(b)).select(*CLEAN_COLUMNS))
+        finally:
+            table.fs.delete(delivered)
+
+    def merge(b: int, source: DataFrame) -> None:
+        label = run_label(b, run_ts_of(b))
+        captured: dict[str, list] = {}
+
+        def keep_deltas(pairs: DataFrame) -> None:
+            captured["rows"] = change_deltas(pairs).collect()
+
+        merge_batch(table, source, run_ts_of(b), label=label, carry=["region"], apart=True, source_stored=True,
+                    on_pairs=keep_deltas if counts is not None else None)
+        if counts is not None:
+            deltas = spark.createDataFrame(captured["rows"], "region string, charge_year int, charge_month int, delta long")
+            counts.apply(deltas, label)
 
     if counts is not None and not counts.store.exists():
         counts.rebuild("")

@@ -13,6 +13,7 @@ from casestar.model import CLEAN_COLUMNS, INITIAL_RUN_TS, KEY
 from casestar.plans.feed_reports import quality_counts
 from casestar.plans.replay import replay
 from casestar.plans.silver import current_table, initial_rows, region_month_counts
+from casestar.streaming import feed_stream
 from casestar.streaming.feed_stream import (
     FEED_SCHEMA,
     RegionMonthCounts,
@@ -65,6 +66,21 @@ def test_upsert_stream_equals_ordered_replay(spark, scratch):
     assert spark_rows(streamed.read()) == before, "a restarted stream applies nothing twice"
 
 
+def test_upsert_stream_merges_from_stored_rows(spark, scratch, monkeypatch):
+    """The steps of a merge read a micro-batch's newest rows from files, not from memory."""
+    rows, read = deliveries(spark, f"{scratch}/in"), []
+    merge = feed_stream.merge_batch
+
+    def watched(table, source, *args, **kwargs):
+        read.append(source.inputFiles())
+        return merge(table, source, *args, **kwargs)
+
+    monkeypatch.setattr(feed_stream, "merge_batch", watched)
+    upsert_stream(spark, f"{scratch}/in", start_table(spark, f"{scratch}/tables/streamed", rows), f"{scratch}/ckpt", files=None)
+    assert len(read) == 3 and all(read)
+    assert os.listdir(f"{scratch}/tables") == ["streamed"], "they go once the merges are done"
+
+
 def test_latest_row_stream(spark, scratch):
     rows = deliveries(spark, f"{scratch}/in")
     got = latest_row_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
